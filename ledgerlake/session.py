@@ -92,3 +92,43 @@ def ensure_dir(uri: str) -> None:
     if "://" in uri and not uri.startswith("file:"):
         return
     os.makedirs(local_path(uri), exist_ok=True)
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make ``package`` (an imported package module) importable by Python
+    workers on every executor, once per SparkContext.
+
+    The package is zipped into the shared checkpoint folder and added with
+    ``addPyFile``, which is how Spark distributes Python code to executors.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_ledgerlake_shipped", set())
+    name = package.__name__
+    if name in shipped:
+        return
+    base = os.path.dirname(os.path.abspath(package.__file__))
+    parts = name.split(".")
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        # Parent packages need their __init__ files inside the zip as well.
+        for depth in range(1, len(parts)):
+            zf.writestr("/".join(parts[:depth]) + "/__init__.py", "")
+        for folder, _, names in os.walk(base):
+            for file_name in sorted(names):
+                if file_name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, file_name)
+                    zf.write(full, "/".join(parts) + "/" + os.path.relpath(full, base).replace(os.sep, "/"))
+    data = buffer.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:12]
+    from ledgerlake.sinks import storage
+
+    target = f"{checkpoint_root(spark)}/pyfiles/{name.replace('.', '_')}-{digest}.zip"
+    if not storage.exists(spark, target):
+        storage.write_bytes(spark, target, data)
+    sc.addPyFile(target)
+    shipped.add(name)
+    sc._ledgerlake_shipped = shipped

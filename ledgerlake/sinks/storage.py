@@ -66,3 +66,13 @@ def check_file_target(spark: SparkSession, path: str) -> None:
         raise ValueError(f"the manifest path is not usable: {path!r}") from exc
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         raise ValueError(f"the manifest path is an existing folder: {path!r}")
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to the file ``path``, replacing it."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()

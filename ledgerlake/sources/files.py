@@ -17,6 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import ledgerlake
+from ledgerlake.session import ship_package
+
 _CHUNK = 8 * 1024 * 1024
 
 
@@ -100,6 +103,7 @@ def land_files(resources: DataFrame, landing_root: str, timeout: float = 60.0) -
                 out.append((r.resource_id, key, size, landed_at))
             yield pd.DataFrame(out, columns=["resource_id", "object_key", "bytes", "retrieved_at"])
 
+    ship_package(resources.sparkSession, ledgerlake)
     # One file per task slot spreads large copies over the cluster.
     spread = resources.select("resource_id", "package_name", "name", "url").repartition(
         "package_name", "name"
@@ -114,6 +118,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     Each file is streamed by one task in fixed-size chunks, so memory stays
     bounded however large the file; files are spread over tasks.
     """
+    ship_package(spark, ledgerlake)
     paths = list_files(spark, root).select("path", "object_key").repartition("path")
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
