@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import clean_int, extract_quarter
 from ledgerlake.operators import approx, clean, graph, names, quality, sampling, spend
-from ledgerlake.schema import INTEGER_CODE_COLUMNS, LEDGER_COLUMNS, PERIOD, SOURCE_FILE, YEAR
+from ledgerlake.schema import (
+    CODE_DESCRIPTION_PAIRS,
+    HISTORICALLY_EMPTY_COLUMNS,
+    INTEGER_CODE_COLUMNS,
+    LEDGER_COLUMNS,
+    PERIOD,
+    SOURCE_FILE,
+    YEAR,
+)
 from ledgerlake.tables import LEDGER_ROWS, read_table
 
 
@@ -232,3 +240,331 @@ def period_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_by_period_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net per year and period with the year-to-date total."""
     return spend.spend_by_period_cumulative(_silver(spark, tables_dir))
+
+
+def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profiling run over the stored raw ledger, in long form: per column
+    its type, nulls after blank cleanup and whether it is entirely null; per
+    code/description pair the one-to-one verdict; per integer code column its
+    first non-integer values.  Columns: section, column_name, item, value."""
+    ledger = _ledger(spark, tables_dir)
+    cleaned = clean.blank_to_null(ledger)
+    types = spark.createDataFrame(
+        [("type", f.name, "data_type", f.dataType.simpleString()) for f in ledger.schema.fields],
+        "section string, column_name string, item string, value string",
+    )
+    wide = cleaned.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(ledger.columns)],
+    )
+    nulls = wide.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit("nulls").alias("section"),
+                        F.lit(c).alias("column_name"),
+                        F.lit("null_count").alias("item"),
+                        F.col(f"n{i}").cast("string").alias("value"),
+                    )
+                    for i, c in enumerate(ledger.columns)
+                ],
+                *[
+                    F.struct(
+                        F.lit("all_null").alias("section"),
+                        F.lit(c).alias("column_name"),
+                        F.lit("dropped").alias("item"),
+                        (F.col(f"n{i}") == F.col("_rows")).cast("string").alias("value"),
+                    )
+                    for i, c in enumerate(ledger.columns)
+                ],
+            )
+        )
+    )
+    audit = quality.dependency_audit(ledger).select(
+        F.lit("dependency").alias("section"),
+        F.col("key_column").alias("column_name"),
+        F.concat(F.col("value_column"), F.lit(":violating_keys/detail_rows/holds")).alias("item"),
+        F.concat_ws("/", "violating_keys", "detail_rows", "holds").alias("value"),
+    )
+    codes = quality.non_integer_values(cleaned.select(*INTEGER_CODE_COLUMNS), INTEGER_CODE_COLUMNS, 5).select(
+        F.lit("non_integer").alias("section"),
+        "column_name",
+        F.concat(F.lit("rank "), F.col("rank").cast("string")).alias("item"),
+        F.col("value"),
+    )
+    return types.unionByName(nulls).unionByName(audit).unionByName(codes)
+
+
+# DuckDB statements stating what the reports return, over the input tables
+# registered as views under their names.  Tests compare each report with its
+# statement.
+
+# Unicode white space in RE2: \s covers tab, line feed, form feed, carriage
+# return and space; \pZ the space separators; plus vertical tab and NEL.
+_WS = r"[\s\pZ\x{0B}\x{85}]"
+_EDGE = r"[ \t\n\r\f\v]"
+
+
+def _blank(c: str) -> str:
+    return f"regexp_full_match({c}, '{_WS}*')"
+
+
+def _nulled(c: str) -> str:
+    return f"CASE WHEN {_blank(c)} THEN NULL ELSE {c} END"
+
+
+def _clean_int(c: str) -> str:
+    stripped = f"regexp_replace({c}, '\\.0+$', '')"
+    return (
+        f"CASE WHEN regexp_full_match({stripped}, '{_EDGE}*[+-]?[0-9]+{_EDGE}*') "
+        f"THEN TRY_CAST(trim({stripped}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS INTEGER) END"
+    )
+
+
+def _money(c: str) -> str:
+    return f"TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(18,2))"
+
+
+def _money_sum(c: str) -> str:
+    return f"CAST(sum({_money(c)}) AS DECIMAL(18,2))"
+
+
+def _form(c: str) -> str:
+    trimmed = f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+    collapsed = f"regexp_replace({trimmed}, '{_WS}+', ' ', 'g')"
+    return f"regexp_replace({collapsed}, '\\.+$', '')"
+
+
+_SILVER_SELECT = ", ".join(
+    _clean_int(c) + f" AS {c}" if c in (YEAR, PERIOD) else c
+    for c in [c for c in LEDGER_COLUMNS if c not in HISTORICALLY_EMPTY_COLUMNS]
+)
+SILVER_VIEW_SQL = (
+    f"silver AS (SELECT {_SILVER_SELECT}, source_file, "
+    f"regexp_extract(source_file, 'QTR([0-9])', 1) AS EXTRACTED_QUARTER FROM ledger_rows)"
+)
+
+RAW_TO_SILVER_PROJECTION_SQL = f"WITH {SILVER_VIEW_SQL} SELECT * FROM silver"
+
+CLEAN_FISCAL_YEAR_PERIOD_SQL = f"""
+SELECT column_name, raw_value, {_clean_int('raw_value')} AS clean_value, count(*) AS row_count
+FROM (SELECT 'FISCAL_YEAR' AS column_name, FISCAL_YEAR AS raw_value FROM ledger_rows
+      UNION ALL SELECT 'ACCOUNTING_PERIOD', ACCOUNTING_PERIOD FROM ledger_rows) t
+GROUP BY column_name, raw_value
+"""
+
+EXTRACT_QUARTER_SQL = """
+SELECT DISTINCT source_file, regexp_extract(source_file, 'QTR([0-9])', 1) AS EXTRACTED_QUARTER FROM ledger_rows
+"""
+
+DROP_HISTORICAL_NULL_COLUMNS_SQL = (
+    f"SELECT * EXCLUDE ({', '.join(HISTORICALLY_EMPTY_COLUMNS)}) FROM ledger_rows"
+)
+
+BLANK_TO_NULL_SQL = "SELECT " + ", ".join(
+    (c if c == "POSTED_TOTAL_AMT" else f"{_nulled(c)} AS {c}") for c in LEDGER_COLUMNS + [SOURCE_FILE]
+) + " FROM ledger_rows"
+
+SELECT_NUMERIC_COLUMNS_SQL = "SELECT POSTED_TOTAL_AMT FROM ledger_rows"
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + ("" if c == "POSTED_TOTAL_AMT" else f" OR {_blank(c)}")
+    + ") AS null_count FROM ledger_rows"
+    for c in LEDGER_COLUMNS + [SOURCE_FILE]
+) + " ORDER BY null_count DESC"
+
+SCHEMA_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, "
+    f"'{'double' if c == 'POSTED_TOTAL_AMT' else 'string'}' AS data_type, "
+    f"count({c}) AS non_null_count, count(*) AS row_count FROM ledger_rows"
+    for i, c in enumerate(LEDGER_COLUMNS + [SOURCE_FILE])
+)
+
+BLANK_VALUE_CENSUS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} = '') AS empty_count, "
+    f"count(*) FILTER (WHERE {c} <> '' AND {_blank(c)}) AS whitespace_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM ledger_rows"
+    for c in LEDGER_COLUMNS + [SOURCE_FILE]
+    if c != "POSTED_TOTAL_AMT"
+)
+
+HISTORICAL_NULL_COLUMN_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {_blank(c)}) AS non_blank_count, "
+    f"min({c}) FILTER (WHERE {c} IS NOT NULL AND NOT {_blank(c)}) AS smallest_value, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {_blank(c)}) = 0 AS still_empty FROM ledger_rows"
+    for c in HISTORICALLY_EMPTY_COLUMNS
+)
+
+NON_INTEGER_CODES_SQL = (
+    "WITH long AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {_nulled(c)} AS value FROM ledger_rows" for c in INTEGER_CODE_COLUMNS)
+    + f"), bad AS (SELECT DISTINCT column_name, value FROM long WHERE value IS NULL OR NOT "
+    f"regexp_full_match(value, '{_WS}*[+-]?[0-9]+(_[0-9]+)*{_WS}*')), "
+    "ranked AS (SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value ASC NULLS FIRST) AS rank FROM bad) "
+    "SELECT column_name, CAST(rank AS INTEGER) AS rank, value FROM ranked WHERE rank <= 5"
+)
+
+
+def _summary(k: str, v: str) -> str:
+    return (
+        f"SELECT {k}, count(DISTINCT {v}) AS DISTINCT_{v} FROM ledger_rows WHERE {v} IS NOT NULL "
+        f"GROUP BY {k} HAVING count(DISTINCT {v}) > 1"
+    )
+
+
+def _details(k: str, v: str) -> str:
+    return (
+        f"SELECT {k}, {v}, count(*) AS ROW_COUNT FROM ledger_rows WHERE {k} IN (SELECT {k} FROM ({_summary(k, v)})) "
+        f"AND {v} IS NOT NULL GROUP BY {k}, {v}"
+    )
+
+
+DEPENDENCY_SUMMARY_SQL = _summary("AGENCYNBR", "AGENCYNAME")
+DEPENDENCY_DETAILS_SQL = _details("AGENCYNBR", "AGENCYNAME") + " ORDER BY AGENCYNBR"
+DEPENDENCY_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{k}' AS key_column, '{v}' AS value_column, s.n AS violating_keys, d.n AS detail_rows, "
+    f"s.n = 0 AND d.n = 0 AS holds FROM (SELECT count(*) AS n FROM ({_summary(k, v)})) s, "
+    f"(SELECT count(*) AS n FROM ({_details(k, v)})) d"
+    for k, v in CODE_DESCRIPTION_PAIRS
+)
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT AGENCYNAME FROM ledger_rows"
+
+_COPIES = "copies AS (SELECT *, count(*) AS n FROM ledger_rows GROUP BY ALL)"
+DUPLICATE_ROW_REPORT_SQL = (
+    f"WITH {_COPIES} SELECT source_file, count(*) AS duplicated_rows, CAST(sum(n - 1) AS BIGINT) AS extra_rows "
+    "FROM copies WHERE n > 1 GROUP BY source_file"
+)
+ROWID_REUSE_REPORT_SQL = (
+    f"WITH {_COPIES} SELECT ROWID, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows, "
+    "count(DISTINCT source_file) AS file_count FROM copies WHERE ROWID IS NOT NULL GROUP BY ROWID HAVING count(*) >= 2"
+)
+
+UNSERVED_ROWS_REPORT_SQL = f"""
+WITH t AS (SELECT source_file, FISCAL_YEAR AS raw, {_clean_int('FISCAL_YEAR')} AS y FROM ledger_rows),
+r AS (SELECT source_file, raw, CASE WHEN y IS NULL THEN 'null_year' WHEN y < 2020 OR y > 2050 THEN 'out_of_range' END AS reason FROM t)
+SELECT source_file, reason, count(*) AS row_count,
+       coalesce(list_sort(list(DISTINCT raw) FILTER (WHERE raw IS NOT NULL)), []::VARCHAR[]) AS raw_values
+FROM r WHERE reason IS NOT NULL GROUP BY source_file, reason
+"""
+
+FILE_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT source_file, '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {c} IS NULL"
+    + ("" if c == "POSTED_TOTAL_AMT" else f" OR {_blank(c)}")
+    + ") AS null_count FROM ledger_rows GROUP BY source_file"
+    for c in LEDGER_COLUMNS
+)
+
+FILE_CONTROL_TOTALS_SQL = f"""
+WITH {SILVER_VIEW_SQL}
+SELECT source_file, count(*) AS row_count, count(*) FILTER (WHERE POSTED_TOTAL_AMT IS NULL) AS null_amounts,
+       {_money_sum('POSTED_TOTAL_AMT')} AS total_amt, min(FISCAL_YEAR) AS min_year, max(FISCAL_YEAR) AS max_year,
+       count(DISTINCT AGENCYNBR) AS agency_count
+FROM silver GROUP BY source_file
+"""
+
+PREVIEW_ROWS_SQL = (
+    "SELECT * FROM ledger_rows ORDER BY source_file ASC NULLS FIRST, ROWID ASC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in LEDGER_COLUMNS if c != "ROWID")
+    + " LIMIT 20"
+)
+
+_STANDARD = f"""
+pairs AS (SELECT AGENCYNBR, AGENCYNAME, count(*) AS row_count FROM ledger_rows WHERE AGENCYNBR IS NOT NULL GROUP BY ALL),
+forms AS (SELECT AGENCYNBR, {_form('AGENCYNAME')} AS form, row_count FROM pairs),
+form_rows AS (SELECT AGENCYNBR, form, sum(row_count) AS n FROM forms WHERE form IS NOT NULL AND form <> '' GROUP BY ALL),
+standard AS (SELECT AGENCYNBR, form AS standard_name FROM
+  (SELECT *, row_number() OVER (PARTITION BY AGENCYNBR ORDER BY n DESC, form ASC) AS rn FROM form_rows) WHERE rn = 1)
+"""
+
+STANDARDIZE_AGENCY_NAMES_SQL = f"""
+WITH {_STANDARD}
+SELECT p.AGENCYNBR, p.AGENCYNAME, p.row_count, s.standard_name FROM pairs p LEFT JOIN standard s USING (AGENCYNBR)
+"""
+
+AGENCY_DIMENSION_SQL = f"""
+WITH {_STANDARD},
+years AS (SELECT AGENCYNBR, count(*) AS row_count, count(DISTINCT AGENCYNAME) AS name_variants,
+                 min({_clean_int('FISCAL_YEAR')}) AS first_year, max({_clean_int('FISCAL_YEAR')}) AS last_year
+          FROM ledger_rows WHERE AGENCYNBR IS NOT NULL GROUP BY AGENCYNBR)
+SELECT y.AGENCYNBR, s.standard_name AS AGENCYNAME, y.row_count, y.name_variants, y.first_year, y.last_year
+FROM years y LEFT JOIN standard s USING (AGENCYNBR)
+"""
+
+SPEND_BY_STANDARD_AGENCY_YEAR_SQL = f"""
+WITH {SILVER_VIEW_SQL}, {_STANDARD},
+named AS (SELECT p.AGENCYNBR, p.AGENCYNAME, s.standard_name FROM pairs p LEFT JOIN standard s USING (AGENCYNBR))
+SELECT r.FISCAL_YEAR, r.AGENCYNBR, n.standard_name, count(*) AS row_count, {_money_sum('r.POSTED_TOTAL_AMT')} AS total_amt
+FROM silver r JOIN named n ON r.AGENCYNBR = n.AGENCYNBR AND r.AGENCYNAME IS NOT DISTINCT FROM n.AGENCYNAME
+WHERE r.FISCAL_YEAR IS NOT NULL AND r.AGENCYNBR IS NOT NULL
+GROUP BY r.FISCAL_YEAR, r.AGENCYNBR, n.standard_name
+"""
+
+GOLD_SPEND_BY_YEAR_QUARTER_AGENCY_SQL = f"""
+WITH {SILVER_VIEW_SQL}
+SELECT FISCAL_YEAR, EXTRACTED_QUARTER, AGENCYNBR, count(*) AS row_count, {_money_sum('POSTED_TOTAL_AMT')} AS total_amt
+FROM silver WHERE FISCAL_YEAR IS NOT NULL GROUP BY FISCAL_YEAR, EXTRACTED_QUARTER, AGENCYNBR
+"""
+
+SPEND_BY_FUND_YEAR_SQL = f"""
+WITH {SILVER_VIEW_SQL}
+SELECT FISCAL_YEAR, LEDGER, FUND_CODE, count(*) AS row_count, {_money_sum('POSTED_TOTAL_AMT')} AS net_amt,
+       coalesce(CAST(sum({_money('POSTED_TOTAL_AMT')}) FILTER (WHERE POSTED_TOTAL_AMT > 0) AS DECIMAL(18,2)), 0.00::DECIMAL(18,2)) AS debit_amt,
+       coalesce(CAST(sum({_money('POSTED_TOTAL_AMT')}) FILTER (WHERE POSTED_TOTAL_AMT < 0) AS DECIMAL(18,2)), 0.00::DECIMAL(18,2)) AS credit_amt
+FROM silver WHERE FISCAL_YEAR IS NOT NULL GROUP BY FISCAL_YEAR, LEDGER, FUND_CODE
+"""
+
+SPEND_BY_ACCOUNT_YEAR_SQL = f"""
+WITH {SILVER_VIEW_SQL}
+SELECT FISCAL_YEAR, ACCOUNT, count(*) AS row_count, {_money_sum('POSTED_TOTAL_AMT')} AS total_amt
+FROM silver WHERE FISCAL_YEAR IS NOT NULL GROUP BY FISCAL_YEAR, ACCOUNT
+"""
+
+TOP_AGENCIES_BY_SPEND_SQL = f"""
+WITH {SILVER_VIEW_SQL},
+totals AS (SELECT FISCAL_YEAR, AGENCYNBR, {_money_sum('POSTED_TOTAL_AMT')} AS total_amt FROM silver
+           WHERE FISCAL_YEAR BETWEEN 2020 AND 2050 AND AGENCYNBR IS NOT NULL GROUP BY FISCAL_YEAR, AGENCYNBR),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY FISCAL_YEAR ORDER BY total_amt DESC, AGENCYNBR ASC) AS rank
+           FROM totals WHERE total_amt IS NOT NULL)
+SELECT FISCAL_YEAR, CAST(rank AS INTEGER) AS rank, AGENCYNBR, total_amt FROM ranked WHERE rank <= 10
+"""
+
+AGENCY_SPEND_YEAR_OVER_YEAR_SQL = f"""
+WITH {SILVER_VIEW_SQL},
+totals AS (SELECT AGENCYNBR, FISCAL_YEAR, {_money_sum('POSTED_TOTAL_AMT')} AS total_amt FROM silver
+           WHERE FISCAL_YEAR IS NOT NULL AND AGENCYNBR IS NOT NULL GROUP BY AGENCYNBR, FISCAL_YEAR)
+SELECT t.AGENCYNBR, t.FISCAL_YEAR, t.total_amt, p.total_amt AS prev_amt,
+       CAST(t.total_amt - p.total_amt AS DECIMAL(18,2)) AS change_amt
+FROM totals t LEFT JOIN totals p ON p.AGENCYNBR = t.AGENCYNBR AND p.FISCAL_YEAR = t.FISCAL_YEAR - 1
+"""
+
+LATE_POSTING_SUMMARY_SQL = f"""
+WITH {SILVER_VIEW_SQL},
+f AS (SELECT *, regexp_extract(regexp_extract(source_file, '[^/]*$'), '(?i)FY([0-9]+)', 1) AS d FROM silver),
+y AS (SELECT *, CASE WHEN length(d) >= 4 THEN CAST(substr(d, 1, 4) AS INTEGER)
+                     WHEN length(d) = 2 THEN 2000 + CAST(d AS INTEGER) END AS file_year FROM f)
+SELECT source_file, file_year, count(*) AS late_rows, {_money_sum('POSTED_TOTAL_AMT')} AS late_amt, min(FISCAL_YEAR) AS min_late_year
+FROM y WHERE FISCAL_YEAR IS NOT NULL AND FISCAL_YEAR < file_year GROUP BY source_file, file_year
+"""
+
+PERIOD_COVERAGE_GAPS_SQL = f"""
+WITH {SILVER_VIEW_SQL},
+present AS (SELECT AGENCYNBR, FISCAL_YEAR,
+                   coalesce(list(DISTINCT ACCOUNTING_PERIOD) FILTER (WHERE ACCOUNTING_PERIOD BETWEEN 1 AND 12), []::INTEGER[]) AS p
+            FROM silver WHERE AGENCYNBR IS NOT NULL AND FISCAL_YEAR BETWEEN 2020 AND 2050 GROUP BY AGENCYNBR, FISCAL_YEAR),
+gaps AS (SELECT AGENCYNBR, FISCAL_YEAR, CAST(list_filter(range(1, 13), lambda x: NOT list_contains(p, CAST(x AS INTEGER))) AS INTEGER[]) AS missing_periods,
+                CAST(len(p) AS INTEGER) AS period_count FROM present)
+SELECT * FROM gaps WHERE len(missing_periods) > 0
+"""
+
+SPEND_BY_PERIOD_CUMULATIVE_SQL = f"""
+WITH {SILVER_VIEW_SQL},
+per AS (SELECT FISCAL_YEAR, ACCOUNTING_PERIOD, count(*) AS row_count, {_money_sum('POSTED_TOTAL_AMT')} AS period_amt
+        FROM silver WHERE FISCAL_YEAR IS NOT NULL AND ACCOUNTING_PERIOD IS NOT NULL GROUP BY FISCAL_YEAR, ACCOUNTING_PERIOD)
+SELECT *, CAST(sum(coalesce(period_amt, 0)) OVER (PARTITION BY FISCAL_YEAR ORDER BY ACCOUNTING_PERIOD
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS ytd_amt
+FROM per
+"""
+
