@@ -35,3 +35,33 @@ def quarantine_malformed(lines: DataFrame, quarantine_path: str) -> DataFrame:
 def malformed_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that will load badly, quarantined under the work folder."""
     return quarantine_malformed(_lines(spark, tables_dir), work_dir(spark, "quarantine"))
+
+
+# DuckDB statements stating what the line reports return.
+
+FILE_ENCODING_CENSUS_SQL = """
+WITH b AS (SELECT object_key, octet_length(line) AS n, regexp_extract_all(hex(line), '..') AS h FROM extract_lines),
+per AS (SELECT object_key, count(*) AS line_count, CAST(sum(n) AS BIGINT) AS byte_count,
+               CAST(sum(len(list_filter(h, lambda x: x >= '80'))) AS BIGINT) AS high_bytes,
+               bool_or(list_has_any(h, ['81', '83', '88', '90', '98'])) AS unassigned
+        FROM b GROUP BY object_key)
+SELECT object_key, CASE WHEN high_bytes = 0 THEN 'ascii' WHEN unassigned THEN 'unreadable' ELSE 'windows-1250' END AS encoding,
+       line_count, byte_count, high_bytes
+FROM per
+"""
+
+HEADER_CHECK_BY_FILE_SQL = """
+WITH h AS (SELECT object_key, string_split(regexp_replace(decode(line), '\\r?\\n$', ''), ',') AS names
+           FROM extract_lines WHERE line_no = 1)
+SELECT object_key, CAST(len(names) AS INTEGER) AS header_fields,
+       list_transform(names, lambda n: upper(trim(n, ' ' || chr(9)))) = ['AGENCYNBR', 'AGENCYNAME', 'LEDGER',
+         'FISCAL_YEAR', 'ACCOUNTING_PERIOD', 'FUND_CODE', 'FUNDDESCR', 'CLASS_FLD', 'CLASSDESCR', 'DEPTID',
+         'DEPTDESCR', 'ACCOUNT', 'ACCTDESCR', 'OPERATING_UNIT', 'OPERUNITDESCR', 'PRODUCT', 'PRODUCTDESCR',
+         'PROGRAM_CODE', 'PGMDESCR', 'BUDGET_REF', 'CHARTFIELD1', 'CF1DESCR', 'CHARTFIELD2', 'CF2DESCR',
+         'PROJECT_ID', 'PROJDESCR', 'POSTED_TOTAL_AMT', 'ACTIVITY', 'ACTVDESCR', 'RESTYPE', 'RESDESCR', 'RCAT',
+         'RCATDESCR', 'RSUBCAT', 'RSUBCATDESCR', 'ROWID'] AS matches,
+       CASE WHEN list_aggregate(list_transform(names, lambda n: n = upper(n)), 'bool_and') THEN 'upper'
+            WHEN list_aggregate(list_transform(names, lambda n: n = lower(n)), 'bool_and') THEN 'lower'
+            ELSE 'mixed' END AS name_case
+FROM h
+"""

@@ -326,7 +326,8 @@ def _money(c: str) -> str:
     return f"TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(18,2))"
 
 
-def _money_sum(c: str) -> str:
+def money_sum_sql(c: str) -> str:
+    """DuckDB sum of cents-rounded amounts as decimal(18,2)."""
     return f"CAST(sum({_money(c)}) AS DECIMAL(18,2))"
 
 
@@ -460,7 +461,7 @@ FILE_NULL_PROFILE_SQL = " UNION ALL ".join(
 FILE_CONTROL_TOTALS_SQL = f"""
 WITH {SILVER_VIEW_SQL}
 SELECT source_file, count(*) AS row_count, count(*) FILTER (WHERE POSTED_TOTAL_AMT IS NULL) AS null_amounts,
-       {_money_sum('POSTED_TOTAL_AMT')} AS total_amt, min(FISCAL_YEAR) AS min_year, max(FISCAL_YEAR) AS max_year,
+       {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt, min(FISCAL_YEAR) AS min_year, max(FISCAL_YEAR) AS max_year,
        count(DISTINCT AGENCYNBR) AS agency_count
 FROM silver GROUP BY source_file
 """
@@ -496,7 +497,7 @@ FROM years y LEFT JOIN standard s USING (AGENCYNBR)
 SPEND_BY_STANDARD_AGENCY_YEAR_SQL = f"""
 WITH {SILVER_VIEW_SQL}, {_STANDARD},
 named AS (SELECT p.AGENCYNBR, p.AGENCYNAME, s.standard_name FROM pairs p LEFT JOIN standard s USING (AGENCYNBR))
-SELECT r.FISCAL_YEAR, r.AGENCYNBR, n.standard_name, count(*) AS row_count, {_money_sum('r.POSTED_TOTAL_AMT')} AS total_amt
+SELECT r.FISCAL_YEAR, r.AGENCYNBR, n.standard_name, count(*) AS row_count, {money_sum_sql('r.POSTED_TOTAL_AMT')} AS total_amt
 FROM silver r JOIN named n ON r.AGENCYNBR = n.AGENCYNBR AND r.AGENCYNAME IS NOT DISTINCT FROM n.AGENCYNAME
 WHERE r.FISCAL_YEAR IS NOT NULL AND r.AGENCYNBR IS NOT NULL
 GROUP BY r.FISCAL_YEAR, r.AGENCYNBR, n.standard_name
@@ -504,13 +505,13 @@ GROUP BY r.FISCAL_YEAR, r.AGENCYNBR, n.standard_name
 
 GOLD_SPEND_BY_YEAR_QUARTER_AGENCY_SQL = f"""
 WITH {SILVER_VIEW_SQL}
-SELECT FISCAL_YEAR, EXTRACTED_QUARTER, AGENCYNBR, count(*) AS row_count, {_money_sum('POSTED_TOTAL_AMT')} AS total_amt
+SELECT FISCAL_YEAR, EXTRACTED_QUARTER, AGENCYNBR, count(*) AS row_count, {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt
 FROM silver WHERE FISCAL_YEAR IS NOT NULL GROUP BY FISCAL_YEAR, EXTRACTED_QUARTER, AGENCYNBR
 """
 
 SPEND_BY_FUND_YEAR_SQL = f"""
 WITH {SILVER_VIEW_SQL}
-SELECT FISCAL_YEAR, LEDGER, FUND_CODE, count(*) AS row_count, {_money_sum('POSTED_TOTAL_AMT')} AS net_amt,
+SELECT FISCAL_YEAR, LEDGER, FUND_CODE, count(*) AS row_count, {money_sum_sql('POSTED_TOTAL_AMT')} AS net_amt,
        coalesce(CAST(sum({_money('POSTED_TOTAL_AMT')}) FILTER (WHERE POSTED_TOTAL_AMT > 0) AS DECIMAL(18,2)), 0.00::DECIMAL(18,2)) AS debit_amt,
        coalesce(CAST(sum({_money('POSTED_TOTAL_AMT')}) FILTER (WHERE POSTED_TOTAL_AMT < 0) AS DECIMAL(18,2)), 0.00::DECIMAL(18,2)) AS credit_amt
 FROM silver WHERE FISCAL_YEAR IS NOT NULL GROUP BY FISCAL_YEAR, LEDGER, FUND_CODE
@@ -518,13 +519,13 @@ FROM silver WHERE FISCAL_YEAR IS NOT NULL GROUP BY FISCAL_YEAR, LEDGER, FUND_COD
 
 SPEND_BY_ACCOUNT_YEAR_SQL = f"""
 WITH {SILVER_VIEW_SQL}
-SELECT FISCAL_YEAR, ACCOUNT, count(*) AS row_count, {_money_sum('POSTED_TOTAL_AMT')} AS total_amt
+SELECT FISCAL_YEAR, ACCOUNT, count(*) AS row_count, {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt
 FROM silver WHERE FISCAL_YEAR IS NOT NULL GROUP BY FISCAL_YEAR, ACCOUNT
 """
 
 TOP_AGENCIES_BY_SPEND_SQL = f"""
 WITH {SILVER_VIEW_SQL},
-totals AS (SELECT FISCAL_YEAR, AGENCYNBR, {_money_sum('POSTED_TOTAL_AMT')} AS total_amt FROM silver
+totals AS (SELECT FISCAL_YEAR, AGENCYNBR, {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt FROM silver
            WHERE FISCAL_YEAR BETWEEN 2020 AND 2050 AND AGENCYNBR IS NOT NULL GROUP BY FISCAL_YEAR, AGENCYNBR),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY FISCAL_YEAR ORDER BY total_amt DESC, AGENCYNBR ASC) AS rank
            FROM totals WHERE total_amt IS NOT NULL)
@@ -533,7 +534,7 @@ SELECT FISCAL_YEAR, CAST(rank AS INTEGER) AS rank, AGENCYNBR, total_amt FROM ran
 
 AGENCY_SPEND_YEAR_OVER_YEAR_SQL = f"""
 WITH {SILVER_VIEW_SQL},
-totals AS (SELECT AGENCYNBR, FISCAL_YEAR, {_money_sum('POSTED_TOTAL_AMT')} AS total_amt FROM silver
+totals AS (SELECT AGENCYNBR, FISCAL_YEAR, {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt FROM silver
            WHERE FISCAL_YEAR IS NOT NULL AND AGENCYNBR IS NOT NULL GROUP BY AGENCYNBR, FISCAL_YEAR)
 SELECT t.AGENCYNBR, t.FISCAL_YEAR, t.total_amt, p.total_amt AS prev_amt,
        CAST(t.total_amt - p.total_amt AS DECIMAL(18,2)) AS change_amt
@@ -545,7 +546,7 @@ WITH {SILVER_VIEW_SQL},
 f AS (SELECT *, regexp_extract(regexp_extract(source_file, '[^/]*$'), '(?i)FY([0-9]+)', 1) AS d FROM silver),
 y AS (SELECT *, CASE WHEN length(d) >= 4 THEN CAST(substr(d, 1, 4) AS INTEGER)
                      WHEN length(d) = 2 THEN 2000 + CAST(d AS INTEGER) END AS file_year FROM f)
-SELECT source_file, file_year, count(*) AS late_rows, {_money_sum('POSTED_TOTAL_AMT')} AS late_amt, min(FISCAL_YEAR) AS min_late_year
+SELECT source_file, file_year, count(*) AS late_rows, {money_sum_sql('POSTED_TOTAL_AMT')} AS late_amt, min(FISCAL_YEAR) AS min_late_year
 FROM y WHERE FISCAL_YEAR IS NOT NULL AND FISCAL_YEAR < file_year GROUP BY source_file, file_year
 """
 
@@ -561,7 +562,7 @@ SELECT * FROM gaps WHERE len(missing_periods) > 0
 
 SPEND_BY_PERIOD_CUMULATIVE_SQL = f"""
 WITH {SILVER_VIEW_SQL},
-per AS (SELECT FISCAL_YEAR, ACCOUNTING_PERIOD, count(*) AS row_count, {_money_sum('POSTED_TOTAL_AMT')} AS period_amt
+per AS (SELECT FISCAL_YEAR, ACCOUNTING_PERIOD, count(*) AS row_count, {money_sum_sql('POSTED_TOTAL_AMT')} AS period_amt
         FROM silver WHERE FISCAL_YEAR IS NOT NULL AND ACCOUNTING_PERIOD IS NOT NULL GROUP BY FISCAL_YEAR, ACCOUNTING_PERIOD)
 SELECT *, CAST(sum(coalesce(period_amt, 0)) OVER (PARTITION BY FISCAL_YEAR ORDER BY ACCOUNTING_PERIOD
                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS ytd_amt

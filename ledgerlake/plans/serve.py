@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.clean import raw_to_silver
+from ledgerlake.plans.ledger_reports import SILVER_VIEW_SQL, money_sum_sql
 from ledgerlake.operators.spend import spend_by_agency_quarter
 from ledgerlake.schema import SERVED_YEAR_MAX, SERVED_YEAR_MIN, SILVER_COLUMNS, YEAR
 from ledgerlake.session import work_dir
@@ -125,3 +126,16 @@ def serve_spend_by_agency_quarter(spark: SparkSession, tables_dir: str, year: in
     view = register_silver(spark, _silver_from_ledger(spark, tables_dir), _table_name())
     one_year = spark.table(view).where(F.col(YEAR) == int(year))
     return store_result(spark, spend_by_agency_quarter(one_year), work_dir(spark, "results"), "csv")
+
+
+# DuckDB statements stating what the served queries return.
+
+REGISTER_SILVER_TABLE_SQL = f"WITH {SILVER_VIEW_SQL} SELECT * FROM silver WHERE FISCAL_YEAR BETWEEN 2020 AND 2050"
+
+QUERY_SILVER_BY_YEAR_SQL = f"WITH {SILVER_VIEW_SQL} SELECT * FROM silver WHERE FISCAL_YEAR = 2022"
+
+SERVE_SPEND_BY_AGENCY_QUARTER_SQL = f"""
+WITH {SILVER_VIEW_SQL}
+SELECT AGENCYNBR, EXTRACTED_QUARTER, count(*) AS row_count, {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt
+FROM silver WHERE FISCAL_YEAR = 2023 GROUP BY AGENCYNBR, EXTRACTED_QUARTER
+"""
