@@ -62,11 +62,11 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     rows, with their row counts.
 
     Per-value counts are combined map-side, so only one partial count per
-    value and task is shuffled; the total comes from the same aggregate as a
-    scalar subquery.  Counts are exact, which is within any allowed error.
+    value and task is shuffled; the total row count is a scalar subquery that
+    reads no column.  Counts are exact, which is within any allowed error.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar()
     return counts.where(F.col(column).isNotNull() & (F.col("_rows") >= F.lit(share) * total)).select(
         column, F.col("_rows").cast("double").alias("approx_rows")
     )

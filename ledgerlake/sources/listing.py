@@ -129,13 +129,17 @@ def listed_resources(polls: DataFrame, full: bool = False) -> DataFrame:
     listed field of the resource as well (its own ``position`` field as
     ``listed_position``).
     """
-    v = with_verdict(distinct_polls(polls)).where(F.col("verdict") == VERDICT_OK)
+    v = with_verdict(distinct_polls(polls))
+    # Rejected polls explode to no rows.  Exploding (rather than filtering on
+    # the verdict) keeps the optimizer from copying the JSON parsing into a
+    # pushed-down filter, so each body is parsed once.
+    accepted = F.when(F.col("verdict") == VERDICT_OK, F.col("_resources"))
     exploded = v.select(
         "package_name",
         "fetched_at",
         F.col("package_id").alias("poll_package_id"),
         "package_slug",
-        F.posexplode("_resources").alias("position", "r"),
+        F.posexplode(accepted).alias("position", "r"),
     )
     fields = _typed_resource(F.col("r"))
     chosen = [c.alias(n) for n, c in fields.items() if full or n in _KEY_FIELDS]
