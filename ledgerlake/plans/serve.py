@@ -62,9 +62,10 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
     The null-year folder is never served, and Spark cannot register it for an
     int partition column, so it is left out.
     """
-    for year in silver_sink.partition_years(spark, _location(spark, table)):
-        if year is not None:
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({YEAR} = {year})")
+    years = [y for y in silver_sink.partition_years(spark, _location(spark, table)) if y is not None]
+    if years:
+        specs = " ".join(f"PARTITION ({YEAR} = {int(y)})" for y in sorted(years))
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
 
 
 def _location(spark: SparkSession, table: str) -> str:

@@ -151,3 +151,43 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
                     yield pd.DataFrame({"object_key": keys, "line_no": numbers, "line": lines})
 
     return paths.mapInPandas(split, "object_key string, line_no bigint, line binary")
+
+
+def raw_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every file under ``root`` as raw bytes, without its
+    terminator: (object_key, line).
+
+    Spark's text source splits large files across tasks and keeps each line's
+    bytes as they are (it does not decode them), so byte-level checks run in
+    the JVM at full parallelism.  Line numbers are not available this way;
+    use :func:`read_lines` where they are needed.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(root)
+    return text.select(object_key(F.col("_metadata.file_path")).alias("object_key"), F.col("value").cast("binary").alias("line"))
+
+
+def first_lines(spark: SparkSession, root: str, limit_bytes: int = 1 << 20) -> DataFrame:
+    """The first line (header) of every file under ``root``: (object_key,
+    line_no = 1, line with its terminator).  Each task opens its files and
+    reads only up to the first line break."""
+    ship_package(spark, ledgerlake)
+    paths = list_files(spark, root).select("path", "object_key").repartition("path")
+
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys, lines = [], []
+            for r in batch.itertuples(index=False):
+                fs, path = filesystem(r.path)
+                with fs.open_input_stream(path) as stream:
+                    head = b""
+                    while b"\n" not in head and len(head) < limit_bytes:
+                        chunk = stream.read(64 * 1024)
+                        if not chunk:
+                            break
+                        head += chunk
+                end = head.find(b"\n")
+                keys.append(r.object_key)
+                lines.append(head if end < 0 else head[: end + 1])
+            yield pd.DataFrame({"object_key": keys, "line_no": [1] * len(keys), "line": lines})
+
+    return paths.mapInPandas(heads, "object_key string, line_no bigint, line binary")
