@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,19 +141,20 @@ def dependency_summary(df: DataFrame, key: str, value: str) -> DataFrame:
 
 def dependency_details(df: DataFrame, key: str, value: str) -> DataFrame:
     """Each conflicting non-null key with every value it carries and the rows
-    using each, ordered by key.  A null key never appears here."""
+    using each, ordered by key.  A null key never appears here.
+
+    Pair counts are aggregated first; keys with more than one value come from
+    a second, per-key aggregate joined back, so a key with very many values is
+    a skewed join partition that adaptive execution can split, not one
+    window partition held by one task.
+    """
     pairs = (
         df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
         .groupBy(key, value)
         .agg(F.count(F.lit(1)).alias("ROW_COUNT"))
     )
-    values_per_key = Window.partitionBy(key)
-    return (
-        pairs.withColumn("_values", F.count(F.lit(1)).over(values_per_key))
-        .where(F.col("_values") > 1)
-        .drop("_values")
-        .orderBy(key, value)
-    )
+    conflicting = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_values")).where(F.col("_values") > 1)
+    return pairs.join(conflicting.select(key), key, "left_semi").orderBy(key, value)
 
 
 def validate_pairs(pairs: Sequence[Sequence[str]], columns: Sequence[str] | None = None) -> list[tuple[str, str]]:

@@ -24,7 +24,7 @@ import ledgerlake
 from ledgerlake.schema import POLL_SCHEMA
 from ledgerlake.session import ship_package
 from ledgerlake.sources.listing import filter_csv_resources, listed_resources
-from ledgerlake.streaming.changelog import changelog_writer, read_current, run_available
+from ledgerlake.streaming.changelog import changelog_writer, limit_files, read_current, run_available
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -90,10 +90,10 @@ def landing_events(polls: DataFrame) -> DataFrame:
     )
 
 
-def run_listing_changes(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_listing_changes(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every poll file under ``source_dir`` not yet seen by the
     checkpoint, then return the current landing events."""
-    polls = spark.readStream.schema(POLL_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    polls = limit_files(spark.readStream.schema(POLL_SCHEMA), files_per_batch).parquet(source_dir)
     writer = landing_events(polls).writeStream.outputMode("update").foreachBatch(changelog_writer(sink_dir))
     run_available(writer, checkpoint)
     current = read_current(spark, sink_dir, ["resource_id"]).drop("version")

@@ -14,18 +14,14 @@ from ledgerlake.operators.clean import raw_to_silver, with_source_file
 from ledgerlake.schema import LEDGER_SCHEMA, YEAR
 from ledgerlake.sinks.silver import read_silver
 from ledgerlake.sources.ledger_csv import CSV_OPTIONS
-from ledgerlake.streaming.changelog import run_available
+from ledgerlake.streaming.changelog import limit_files, run_available
 
 
-def silver_stream(spark: SparkSession, raw_dir: str, files_per_batch: int = 1) -> DataFrame:
+def silver_stream(spark: SparkSession, raw_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Silver rows of CSV files arriving under ``raw_dir/<package>/``."""
     options = {k: v for k, v in CSV_OPTIONS.items() if k != "recursiveFileLookup"}
-    records = (
-        spark.readStream.schema(LEDGER_SCHEMA)
-        .options(**options)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(f"{raw_dir.rstrip('/')}/*/*")
-    )
+    reader = limit_files(spark.readStream.schema(LEDGER_SCHEMA).options(**options), files_per_batch)
+    records = reader.csv(f"{raw_dir.rstrip('/')}/*/*")
     return raw_to_silver(with_source_file(records))
 
 
