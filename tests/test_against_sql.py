@@ -20,7 +20,7 @@ LEDGER = [
 LISTING = [
     "validate_listing_responses", "parse_resource_listing", "filter_csv_resources", "change_summary",
     "landing_name_collisions", "timestamp_regressions", "stale_state_items", "reconcile_state_objects",
-    "stamp_retrieved", "upsert_state", "replay_listing_history", "resource_change_history",
+    "stamp_retrieved", "upsert_state", "replay_listing_history", "resource_change_history", "rejected_polls",
 ]
 CASES = (
     [(n, getattr(ledger_reports, n), getattr(ledger_reports, n.upper() + "_SQL")) for n in LEDGER]
