@@ -12,20 +12,30 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import clean_int, money_sum, name_form
 from ledgerlake.schema import AMOUNT, MONEY, YEAR
+from ledgerlake.session import checkpoint_root
 
 AGENCY = "AGENCYNBR"
 NAME = "AGENCYNAME"
 
 
-def agency_name_year_totals(ledger: DataFrame) -> DataFrame:
+def agency_name_year_totals(ledger: DataFrame, shared: bool = False) -> DataFrame:
     """Rows and net amount per (agency, raw name, cleaned fiscal year) for rows
-    with an agency code."""
-    return (
+    with an agency code.
+
+    With ``shared`` the aggregate is checkpointed to the shared checkpoint
+    folder, so jobs that derive several results from it scan the ledger once;
+    its size is bounded by name spellings times years, not by the ledger.
+    """
+    totals = (
         ledger.where(F.col(AGENCY).isNotNull())
         .select(AGENCY, NAME, clean_int(YEAR).alias(YEAR), AMOUNT)
         .groupBy(AGENCY, NAME, YEAR)
         .agg(F.count(F.lit(1)).alias("row_count"), money_sum(AMOUNT).alias("total_amt"))
     )
+    if shared:
+        checkpoint_root(ledger.sparkSession)
+        totals = totals.checkpoint()
+    return totals
 
 
 def standard_names(name_counts: DataFrame) -> DataFrame:
@@ -48,15 +58,15 @@ def standard_names(name_counts: DataFrame) -> DataFrame:
 def standardize_agency_names(ledger: DataFrame) -> DataFrame:
     """Each distinct (agency code, raw name), null and blank names included,
     with its row count and the agency's standard name."""
-    pairs = agency_name_year_totals(ledger).groupBy(AGENCY, NAME).agg(F.sum("row_count").alias("row_count"))
+    totals = agency_name_year_totals(ledger, shared=True)
+    pairs = totals.groupBy(AGENCY, NAME).agg(F.sum("row_count").alias("row_count"))
     return pairs.join(standard_names(pairs), AGENCY, "left").select(AGENCY, NAME, "row_count", "standard_name")
 
 
 def agency_dimension(ledger: DataFrame) -> DataFrame:
     """One row per agency code: standard name, rows, raw name variants and the
     span of fiscal years with activity."""
-    totals = agency_name_year_totals(ledger)
-    pairs = totals.groupBy(AGENCY, NAME).agg(
+    pairs = agency_name_year_totals(ledger, shared=True).groupBy(AGENCY, NAME).agg(
         F.sum("row_count").alias("row_count"), F.min(YEAR).alias("_first"), F.max(YEAR).alias("_last")
     )
     per_agency = pairs.groupBy(AGENCY).agg(
@@ -81,7 +91,7 @@ def spend_by_standard_agency_year(ledger: DataFrame) -> DataFrame:
     All spellings of one code share one standard name, so the amounts are
     summed per (year, code) from the shared aggregate and labelled with it.
     """
-    totals = agency_name_year_totals(ledger)
+    totals = agency_name_year_totals(ledger, shared=True)
     pairs = totals.groupBy(AGENCY, NAME).agg(F.sum("row_count").alias("row_count"))
     per_year = (
         totals.where(F.col(YEAR).isNotNull())
