@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.schema import STATE_COLUMNS
+from ledgerlake.schema import LISTED_EXTRA, LISTED_EXTRA_FIELDS, STATE_COLUMNS
 from ledgerlake.sources import listing
 
 NEW, UPDATED, UNCHANGED = "new", "updated", "unchanged"
@@ -87,11 +87,25 @@ def stamp_retrieved(resources: DataFrame, retrieved_at) -> DataFrame:
     )
 
 
-def upsert_state(state: DataFrame, items: DataFrame) -> DataFrame:
+def upsert_state(state: DataFrame, items: DataFrame, keep_listed: bool = False) -> DataFrame:
     """State with ``items`` replacing any item of the same resource_id whole;
-    all other items are kept."""
-    new_items = items.select(*STATE_COLUMNS)
-    kept = state.select(*STATE_COLUMNS).join(new_items.select("resource_id"), "resource_id", "left_anti")
+    all other items are kept.
+
+    With ``keep_listed`` the result also carries each item's other listed
+    fields in a ``listed`` map, so a stored item is the whole listed resource;
+    ``items`` then come from :func:`stamp_retrieved`.
+    """
+    columns = list(STATE_COLUMNS)
+    new_items = items
+    kept_state = state
+    if keep_listed:
+        extra = F.create_map(*[x for f in LISTED_EXTRA_FIELDS for x in (F.lit(f), F.col(f).cast("string"))])
+        new_items = items.withColumn(LISTED_EXTRA, extra)
+        if LISTED_EXTRA not in state.columns:
+            kept_state = state.withColumn(LISTED_EXTRA, F.lit(None).cast("map<string,string>"))
+        columns.append(LISTED_EXTRA)
+    new_items = new_items.select(*columns)
+    kept = kept_state.select(*columns).join(new_items.select("resource_id"), "resource_id", "left_anti")
     return kept.unionByName(new_items)
 
 

@@ -121,3 +121,11 @@ STATE_SCHEMA = T.StructType(
         T.StructField("retrieved_at", T.StringType(), True),
     ]
 )
+
+# Snapshots written by the ingest keep the whole listed resource: fields
+# beyond the stored columns go into this map (text values).
+LISTED_EXTRA = "listed"
+LISTED_EXTRA_FIELDS = ["mimetype", "created", "position", "description", "datastore_active"]
+SNAPSHOT_SCHEMA = T.StructType(
+    STATE_SCHEMA.fields + [T.StructField(LISTED_EXTRA, T.MapType(T.StringType(), T.StringType()), True)]
+)

@@ -67,6 +67,8 @@ def test_ingest_lands_changed_files_then_writes_a_new_state_snapshot(spark, tmp_
     items = {r.resource_id: r for r in ingest.load_state(spark, state_root).collect()}
     assert set(items) == {"a", "b", "z"} and items["a"].last_modified == "2" and items["z"].retrieved_at == "t0"
     assert items["b"].retrieved_at.endswith("+00:00")
+    whole = {r.resource_id: r for r in ingest.load_state(spark, state_root, whole=True).collect()}
+    assert whole["b"].listed["position"] is None and "mimetype" in whole["b"].listed and whole["z"].listed is None
     rerun = ingest.run_ingest(spark, polls, state_root, landing)
     assert {r.status for r in rerun.classified.collect()} == {"unchanged"} and rerun.state_path is None
     assert [tuple(r) for r in rerun.summary.collect()] == [("pkg", 0, 0, 2, 2)]
