@@ -6,6 +6,7 @@ from ledgerlake.functions.codes import (
     converts_like_python_int,
     extract_quarter,
     file_year,
+    utc_month_start,
 )
 from ledgerlake.functions.money import money, money_sum
 from ledgerlake.functions.text import blank_or_null, is_blank, name_form, not_blank

@@ -55,3 +55,15 @@ def converts_like_python_int(col: Column | str) -> Column:
     """True when the text converts with Python's int(); false for null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c.rlike(_PYTHON_INT), F.lit(False))
+
+
+def utc_month_start(ts: Column | str) -> Column:
+    """First instant (UTC) of the calendar month, in UTC, holding ``ts``.
+
+    Computed from epoch micros and day numbers, so the session time zone
+    does not move month boundaries.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    day = F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+    month = F.trunc(day, "month")
+    return F.timestamp_seconds(F.unix_date(month).cast("bigint") * F.lit(86_400))

@@ -58,3 +58,19 @@ def test_money_rounds_the_shortest_decimal_half_up(spark):
     values = [0.125, 1.005, 2.675, -0.125, 1e-7, None, float("nan")]
     expected = [Decimal("0.13"), Decimal("1.01"), Decimal("2.68"), Decimal("-0.13"), Decimal("0.00"), None, None]
     assert one_column(spark, values, money, "double") == expected
+
+
+def test_utc_month_start_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from ledgerlake.functions import utc_month_start
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 0, 30),), (dt.datetime(2024, 2, 29, 23, 59),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        epoch = [r[0] for r in df.select(F.unix_seconds(utc_month_start("ts"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = dt.timezone.utc
+    assert epoch == [int(dt.datetime(2024, 3, 1, tzinfo=utc).timestamp()), int(dt.datetime(2024, 2, 1, tzinfo=utc).timestamp())]
