@@ -1,8 +1,10 @@
-"""Agency name standardisation and the agency dimension.
+"""Name standardisation and dimension tables for a code and its name.
 
-Everything starts from one aggregate of the ledger by (agency code, raw name,
-fiscal year), so the ledger is scanned and shuffled once; the later steps work
-on that aggregate, whose size is bounded by the number of name spellings.
+Agency code and name are the default pair; any code/description pair of the
+ledger works the same way.  Everything starts from one aggregate of the
+ledger by (code, raw name, fiscal year), so the ledger is scanned and
+shuffled once; the later steps work on that aggregate, whose size is bounded
+by the number of name spellings.
 """
 
 from __future__ import annotations
@@ -18,17 +20,17 @@ AGENCY = "AGENCYNBR"
 NAME = "AGENCYNAME"
 
 
-def agency_name_year_totals(ledger: DataFrame, shared: bool = False) -> DataFrame:
-    """Rows and net amount per (agency, raw name, cleaned fiscal year) for rows
-    with an agency code.
+def name_year_totals(ledger: DataFrame, key: str = AGENCY, name: str = NAME, shared: bool = False) -> DataFrame:
+    """Rows and net amount per (code, raw name, cleaned fiscal year) for rows
+    with a code; columns are renamed to AGENCYNBR and AGENCYNAME.
 
     With ``shared`` the aggregate is checkpointed to the shared checkpoint
     folder, so jobs that derive several results from it scan the ledger once;
     its size is bounded by name spellings times years, not by the ledger.
     """
     totals = (
-        ledger.where(F.col(AGENCY).isNotNull())
-        .select(AGENCY, NAME, clean_int(YEAR).alias(YEAR), AMOUNT)
+        ledger.where(F.col(key).isNotNull())
+        .select(F.col(key).alias(AGENCY), F.col(name).alias(NAME), clean_int(YEAR).alias(YEAR), AMOUNT)
         .groupBy(AGENCY, NAME, YEAR)
         .agg(F.count(F.lit(1)).alias("row_count"), money_sum(AMOUNT).alias("total_amt"))
     )
@@ -55,18 +57,25 @@ def standard_names(name_counts: DataFrame) -> DataFrame:
     return forms.groupBy(AGENCY).agg(best.getField("form").alias("standard_name"))
 
 
-def standardize_agency_names(ledger: DataFrame) -> DataFrame:
-    """Each distinct (agency code, raw name), null and blank names included,
-    with its row count and the agency's standard name."""
-    totals = agency_name_year_totals(ledger, shared=True)
+def standardize_names(ledger: DataFrame, key: str = AGENCY, name: str = NAME) -> DataFrame:
+    """Each distinct (code, raw name), null and blank names included, with
+    its row count and the code's standard name (the most frequent name form,
+    ties to the smallest)."""
+    totals = name_year_totals(ledger, key, name, shared=True)
     pairs = totals.groupBy(AGENCY, NAME).agg(F.sum("row_count").alias("row_count"))
-    return pairs.join(standard_names(pairs), AGENCY, "left").select(AGENCY, NAME, "row_count", "standard_name")
+    named = pairs.join(standard_names(pairs), AGENCY, "left")
+    return named.select(F.col(AGENCY).alias(key), F.col(NAME).alias(name), "row_count", "standard_name")
 
 
-def agency_dimension(ledger: DataFrame) -> DataFrame:
-    """One row per agency code: standard name, rows, raw name variants and the
-    span of fiscal years with activity."""
-    pairs = agency_name_year_totals(ledger, shared=True).groupBy(AGENCY, NAME).agg(
+def standardize_agency_names(ledger: DataFrame) -> DataFrame:
+    """Agency name spellings with each agency's standard name."""
+    return standardize_names(ledger, AGENCY, NAME)
+
+
+def extract_dimension(ledger: DataFrame, key: str = AGENCY, name: str = NAME) -> DataFrame:
+    """One row per code: its standard name (in the name column), rows, raw
+    name variants and the span of fiscal years with activity."""
+    pairs = name_year_totals(ledger, key, name, shared=True).groupBy(AGENCY, NAME).agg(
         F.sum("row_count").alias("row_count"), F.min(YEAR).alias("_first"), F.max(YEAR).alias("_last")
     )
     per_agency = pairs.groupBy(AGENCY).agg(
@@ -76,8 +85,8 @@ def agency_dimension(ledger: DataFrame) -> DataFrame:
         F.max("_last").alias("last_year"),
     )
     return per_agency.join(standard_names(pairs), AGENCY, "left").select(
-        AGENCY,
-        F.col("standard_name").alias(NAME),
+        F.col(AGENCY).alias(key),
+        F.col("standard_name").alias(name),
         "row_count",
         "name_variants",
         "first_year",
@@ -85,13 +94,18 @@ def agency_dimension(ledger: DataFrame) -> DataFrame:
     )
 
 
+def agency_dimension(ledger: DataFrame) -> DataFrame:
+    """The agency table: one row per agency code."""
+    return extract_dimension(ledger, AGENCY, NAME)
+
+
 def spend_by_standard_agency_year(ledger: DataFrame) -> DataFrame:
     """Net per fiscal year and agency under the agency's standard name.
 
     All spellings of one code share one standard name, so the amounts are
     summed per (year, code) from the shared aggregate and labelled with it.
     """
-    totals = agency_name_year_totals(ledger, shared=True)
+    totals = name_year_totals(ledger, shared=True)
     pairs = totals.groupBy(AGENCY, NAME).agg(F.sum("row_count").alias("row_count"))
     per_year = (
         totals.where(F.col(YEAR).isNotNull())

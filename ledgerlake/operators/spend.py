@@ -8,6 +8,8 @@ agency costs no more than any other key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +22,19 @@ def _with_year(silver: DataFrame) -> DataFrame:
     return silver.where(F.col(YEAR).isNotNull())
 
 
-def spend_by_year_quarter_agency(silver: DataFrame) -> DataFrame:
-    """Rows and total by fiscal year, extracted quarter and agency."""
-    return _with_year(silver).groupBy(YEAR, QUARTER, "AGENCYNBR").agg(
+def gold_spend(silver: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Rows and total posted amount per combination of ``dims`` present, over
+    silver rows with a fiscal year; nulls form their own groups."""
+    return _with_year(silver).groupBy(*dims).agg(
         F.count(F.lit(1)).alias("row_count"), money_sum(AMOUNT).alias("total_amt")
     )
 
 
+def spend_by_year_quarter_agency(silver: DataFrame) -> DataFrame:
+    """Rows and total by fiscal year, extracted quarter and agency."""
+    return gold_spend(silver, [YEAR, QUARTER, "AGENCYNBR"])
+
+
 def spend_by_fund_year(silver: DataFrame) -> DataFrame:
     """Debits, credits and net by fiscal year, ledger and fund."""
     amt = F.col(AMOUNT)
@@ -41,9 +49,7 @@ def spend_by_fund_year(silver: DataFrame) -> DataFrame:
 
 def spend_by_account_year(silver: DataFrame) -> DataFrame:
     """Rows and net by fiscal year and account code."""
-    return _with_year(silver).groupBy(YEAR, "ACCOUNT").agg(
-        F.count(F.lit(1)).alias("row_count"), money_sum(AMOUNT).alias("total_amt")
-    )
+    return gold_spend(silver, [YEAR, "ACCOUNT"])
 
 
 def served(silver: DataFrame) -> DataFrame:

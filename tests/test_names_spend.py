@@ -47,3 +47,18 @@ def test_late_postings(spark):
             row(year="2022", source="file:///raw/FY2020/q.csv")]
     got = [(r.file_year, r.late_rows, r.min_late_year) for r in spend.late_posting_summary(raw_to_silver(ledger(spark, rows))).collect()]
     assert got == [(2024, 1, 2023)]
+
+
+def test_names_and_dimensions_work_for_any_code_pair(spark):
+    rows = [row(FUND_CODE="F1", FUNDDESCR="GENERAL FUND"), row(FUND_CODE="F1", FUNDDESCR="GENERAL  FUND."),
+            row(FUND_CODE="F1", FUNDDESCR="GENERAL FUND"), row(FUND_CODE=None, FUNDDESCR="X")]
+    got = {(r.FUND_CODE, r.FUNDDESCR): r.standard_name for r in names.standardize_names(ledger(spark, rows), "FUND_CODE", "FUNDDESCR").collect()}
+    assert got == {("F1", "GENERAL FUND"): "GENERAL FUND", ("F1", "GENERAL  FUND."): "GENERAL FUND"}
+    dim = names.extract_dimension(ledger(spark, rows), "FUND_CODE", "FUNDDESCR").collect()
+    assert [(r.FUND_CODE, r.FUNDDESCR, r.row_count, r.name_variants) for r in dim] == [("F1", "GENERAL FUND", 3, 2)]
+
+
+def test_gold_spend_over_chosen_dimensions(spark):
+    silver = raw_to_silver(ledger(spark, [row(amount=1.0, LEDGER="A"), row(amount=2.0, LEDGER="A"), row(amount=4.0, LEDGER=None)]))
+    got = {r.LEDGER: (r.row_count, r.total_amt) for r in spend.gold_spend(silver, ["LEDGER"]).collect()}
+    assert got == {"A": (2, Decimal("3.00")), None: (1, Decimal("4.00"))}
