@@ -6,6 +6,7 @@ from ledgerlake.functions.codes import (
     converts_like_python_int,
     extract_quarter,
     file_year,
+    quarter_in_name,
     utc_month_start,
 )
 from ledgerlake.functions.money import money, money_sum

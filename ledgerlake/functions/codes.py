@@ -67,3 +67,17 @@ def utc_month_start(ts: Column | str) -> Column:
     day = F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
     month = F.trunc(day, "month")
     return F.timestamp_seconds(F.unix_date(month).cast("bigint") * F.lit(86_400))
+
+
+# A quarter named in a file name in any common spelling: QTR2, qtr2, QTR 2,
+# Q2, q_2; the letters must not follow another letter.
+QUARTER_IN_NAME = r"(?i)(?:^|[^a-z])q(?:tr)?[ _]?([1-4])(?:[^0-9]|$)"
+
+
+def quarter_in_name(path: Column | str) -> Column:
+    """Fiscal quarter (1-4) named in the last path segment, any spelling and
+    case; null when none.  Unlike the silver quarter, which follows the
+    strict 'QTR' rule, this reads file names as people write them."""
+    p = F.col(path) if isinstance(path, str) else path
+    digit = F.regexp_extract(F.substring_index(p, "/", -1), QUARTER_IN_NAME, 1)
+    return F.when(digit != "", digit.cast("int"))

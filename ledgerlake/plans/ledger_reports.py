@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clean_int, extract_quarter
-from ledgerlake.operators import approx, clean, graph, names, quality, sampling, spend
+from ledgerlake.operators import approx, clean, coverage, graph, names, quality, sampling, spend
 from ledgerlake.schema import (
     CODE_DESCRIPTION_PAIRS,
     HISTORICALLY_EMPTY_COLUMNS,
@@ -569,3 +569,19 @@ SELECT *, CAST(sum(coalesce(period_amt, 0)) OVER (PARTITION BY FISCAL_YEAR ORDER
 FROM per
 """
 
+
+
+def period_quarter_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose regular period lies outside the quarter their file is named for."""
+    return coverage.period_quarter_mismatch(_ledger(spark, tables_dir))
+
+
+PERIOD_QUARTER_MISMATCH_SQL = f"""
+WITH r AS (SELECT source_file, regexp_extract(source_file, 'QTR([0-9])', 1) AS q, {_clean_int('ACCOUNTING_PERIOD')} AS p
+           FROM ledger_rows),
+k AS (SELECT *, NOT (p BETWEEN CAST(q AS INTEGER) * 3 - 2 AND CAST(q AS INTEGER) * 3) AS outside
+      FROM r WHERE q IN ('1', '2', '3', '4') AND p BETWEEN 1 AND 12)
+SELECT source_file, q AS EXTRACTED_QUARTER, count(*) AS period_rows, count(*) FILTER (WHERE outside) AS mismatched_rows,
+       coalesce(list_sort(list(DISTINCT p) FILTER (WHERE outside)), []::INTEGER[]) AS mismatched_periods
+FROM k GROUP BY source_file, q
+"""

@@ -74,3 +74,12 @@ def test_utc_month_start_ignores_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     utc = dt.timezone.utc
     assert epoch == [int(dt.datetime(2024, 3, 1, tzinfo=utc).timestamp()), int(dt.datetime(2024, 2, 1, tzinfo=utc).timestamp())]
+
+
+def test_quarter_in_name_reads_common_spellings(spark):
+    from ledgerlake.functions import quarter_in_name
+
+    names = ["raw/p/FY2024_QTR2.csv", "raw/p/general_ledger_fy2024_qtr3.csv", "raw/p/FY24 QTR 4 General Ledger.csv",
+             "raw/p/Ledger FY2024 Q1.csv", "raw/p/FY2020_Annual_Adjustments.csv", "raw/p/QTR12.csv", "raw/p/techq1.csv",
+             "raw/QTR1/FY2024.csv"]
+    assert one_column(spark, names, quarter_in_name) == [2, 3, 4, 1, None, None, None, None]

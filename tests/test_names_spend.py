@@ -62,3 +62,19 @@ def test_gold_spend_over_chosen_dimensions(spark):
     silver = raw_to_silver(ledger(spark, [row(amount=1.0, LEDGER="A"), row(amount=2.0, LEDGER="A"), row(amount=4.0, LEDGER=None)]))
     got = {r.LEDGER: (r.row_count, r.total_amt) for r in spend.gold_spend(silver, ["LEDGER"]).collect()}
     assert got == {"A": (2, Decimal("3.00")), None: (1, Decimal("4.00"))}
+
+
+def test_quarter_coverage_and_period_mismatch(spark):
+    from ledgerlake.operators import coverage
+
+    objects = spark.createDataFrame(
+        [("raw/p/FY2024_QTR1.csv",), ("raw/p/fy2024_qtr2.csv",), ("raw/p/FY24 QTR3 Ledger.CSV",), ("raw/p/FY2024_Annual.csv",),
+         ("raw/p/_tmp_upload_1.part",), ("raw/q/none.csv",)],
+        "object_key string",
+    )
+    got = [(r.package_name, r.fiscal_year, r.file_count, list(r.quarters), list(r.missing_quarters))
+           for r in coverage.quarter_file_coverage(objects).collect()]
+    assert got == [("p", 2024, 4, [1, 2, 3], [4])]
+    rows = [row(period=p, source="file:///raw/p/FY2024_QTR2.csv") for p in ("4", "6", "7", "13", "x", "1", "1.0")]
+    m = coverage.period_quarter_mismatch(ledger(spark, rows)).collect()[0]
+    assert (m.EXTRACTED_QUARTER, m.period_rows, m.mismatched_rows, list(m.mismatched_periods)) == ("2", 5, 3, [1, 7])
