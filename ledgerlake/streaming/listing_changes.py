@@ -90,11 +90,18 @@ def landing_events(polls: DataFrame) -> DataFrame:
     )
 
 
-def run_listing_changes(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+def run_listing_changes(
+    spark: SparkSession,
+    source_dir: str,
+    sink_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Process every poll file under ``source_dir`` not yet seen by the
     checkpoint, then return the current landing events."""
     polls = limit_files(spark.readStream.schema(POLL_SCHEMA), files_per_batch).parquet(source_dir)
     writer = landing_events(polls).writeStream.outputMode("update").foreachBatch(changelog_writer(sink_dir))
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, state_partitions)
     current = read_current(spark, sink_dir, ["resource_id"]).drop("version")
     return current.select("package_name", "fetched_at", "resource_id", "name", "last_modified", "status")

@@ -18,11 +18,16 @@ def agency_running_totals(rows: DataFrame) -> DataFrame:
 
 
 def run_agency_running_totals(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    sink_dir: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Process every ledger-row file under ``source_dir`` not yet seen by the
     checkpoint, then return the current totals."""
     rows = limit_files(spark.readStream.schema(LOADED_SCHEMA), files_per_batch).parquet(source_dir)
     writer = agency_running_totals(rows).writeStream.outputMode("update").foreachBatch(changelog_writer(sink_dir))
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, state_partitions)
     return read_current(spark, sink_dir, ["AGENCYNBR"])
