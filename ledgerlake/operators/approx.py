@@ -20,20 +20,19 @@ CODE_COLUMNS = ["AGENCYNBR", "FUND_CODE", "DEPTID", "ACCOUNT", "ROWID", "source_
 
 def approx_distinct_codes(df: DataFrame, columns: Sequence[str] = CODE_COLUMNS, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-null values (HyperLogLog++, relative standard
-    deviation ``rsd``) and exact nulls per column, all columns in one pass."""
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.approx_count_distinct(c, rsd).alias(f"d{i}"), F.count_if(F.col(c).isNull()).alias(f"n{i}")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"d{i}").cast("double").alias("approx_distinct"),
-            F.col(f"n{i}").alias("exact_nulls"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return rows_from_structs(wide, [], rows)
+    deviation ``rsd``) and exact nulls per column, all columns in one pass.
+
+    Rows are unpivoted to (column, value) first and grouped by column, so one
+    sketch expression serves every column; six sketches side by side in one
+    aggregate would make an aggregation buffer of thousands of fields.
+    """
+    long = rows_from_structs(
+        df, [], [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    )
+    return long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
+        F.count_if(F.col("value").isNull()).alias("exact_nulls"),
+    )
 
 
 def approx_amount_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
