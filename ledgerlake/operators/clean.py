@@ -44,12 +44,6 @@ def raw_to_silver(df: DataFrame) -> DataFrame:
     return df.select(*[cleaned.get(c, F.col(c)) for c in SILVER_COLUMNS])
 
 
-def silver_order(df: DataFrame) -> DataFrame:
-    """Silver columns in their canonical order (a partitioned read puts the
-    partition column last)."""
-    return df.select(*SILVER_COLUMNS)
-
-
 def blank_to_null(df: DataFrame) -> DataFrame:
     """Empty or white-space-only text becomes null in every string column;
     other values, their spaces included, are unchanged."""

@@ -87,13 +87,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def ensure_dir(uri: str) -> None:
-    """Create a local folder named by a path or ``file:`` URI."""
-    if "://" in uri and not uri.startswith("file:"):
-        return
-    os.makedirs(local_path(uri), exist_ok=True)
-
-
 def ship_package(spark: SparkSession, package) -> None:
     """Make ``package`` (an imported package module) importable by Python
     workers on every executor, once per SparkContext.

@@ -18,11 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries directly under ``path``."""
     fs, p = _fs_and_path(spark, path)
@@ -41,18 +36,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, p = _fs_and_path(spark, path)
-    stream = fs.open(p)
-    try:
-        length = fs.getFileStatus(p).getLen()
-        buffer = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.byte, length)
-        stream.readFully(0, buffer)
-        return bytes(buffer).decode("utf-8")
-    finally:
-        stream.close()
-
-
 def check_file_target(spark: SparkSession, path: str) -> None:
     """Raise unless ``path`` can name a file: non-empty, not ending in '/',
     not an existing folder, and on a file system Spark can reach."""
