@@ -87,3 +87,20 @@ def test_land_files_copies_and_overwrites(spark, tmp_path):
     files.land_files(resources, landing).collect()
     assert (tmp_path / "landing/raw/pkg/F.csv").read_bytes() == b"version two"
     assert sorted(os.listdir(tmp_path / "landing/raw/pkg")) == ["F.csv"]
+
+
+def test_inferred_types_and_exploratory_load(spark, tmp_path):
+    root = str(tmp_path)
+    first = HEADER + ",".join(fields(AGENCYNBR="1", FISCAL_YEAR="2024", POSTED_TOTAL_AMT="10.5")) + "\n"
+    good = HEADER + ",".join(fields(AGENCYNBR="2", FISCAL_YEAR="2023", POSTED_TOTAL_AMT="3")) + "\n"
+    bad = HEADER + ",".join(fields(AGENCYNBR="3", FISCAL_YEAR="FY24", POSTED_TOTAL_AMT="1")) + "\n"
+    write(root, "raw/p/1.csv", first.encode())
+    write(root, "raw/p/2.csv", good.encode())
+    write(root, "raw/p/3.csv", bad.encode())
+    inferred = dict(ledger_csv.read_csv_inferred(spark, f"{root}/raw/p/1.csv").dtypes)
+    assert inferred["AGENCYNBR"] == "int" and inferred["POSTED_TOTAL_AMT"] == "double" and inferred["AGENCYNAME"] == "string"
+    loaded = exploratory.exploratory_load(spark, root, "explore_test", str(tmp_path / "table"))
+    assert sorted(r.AGENCYNBR for r in loaded.rows.collect()) == [1, 2]
+    assert [tuple(r) for r in loaded.failed.collect()] == [("raw/p/3.csv", "conversion")]
+    created = exploratory.create_table_like(spark, root, "explore_like", str(tmp_path / "like"))
+    assert created.count() == 0 and dict(created.dtypes)["FISCAL_YEAR"] == "int"

@@ -58,3 +58,16 @@ def test_null_counts_and_schema_profile(spark):
     profile = quality.schema_profile(df).collect()
     assert profile[0].position == 1 and profile[0].column_name == "AGENCYNBR" and profile[0].row_count == 2
     assert {r.column_name: r.data_type for r in profile}["POSTED_TOTAL_AMT"] == "double"
+
+
+def test_data_quality_report_agrees_with_the_single_reports(spark, sf001):
+    from ledgerlake.plans import ledger_reports
+
+    report = ledger_reports.data_quality_report(spark, sf001).collect()
+    nulls = {r.column_name: str(r.null_count) for r in ledger_reports.null_counts(spark, sf001).collect()}
+    assert {r.column_name: r.value for r in report if r.section == "nulls"} == nulls
+    audit = {r.key_column: f"{r.violating_keys}/{r.detail_rows}/{str(r.holds).lower()}" for r in ledger_reports.dependency_audit(spark, sf001).collect()}
+    assert {r.column_name: r.value for r in report if r.section == "dependency"} == audit
+    codes = sorted((r.column_name, f"rank {r.rank}", r.value) for r in ledger_reports.non_integer_codes(spark, sf001).collect())
+    assert sorted((r.column_name, r.item, r.value) for r in report if r.section == "non_integer") == codes
+    assert len([r for r in report if r.section == "type"]) == 37
