@@ -32,6 +32,14 @@ def quarantine_malformed(lines: DataFrame, quarantine_path: str) -> DataFrame:
     return stored.select("object_key", "line_no", "problem")
 
 
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged lines as stored in quarantine: key, line number, problem and
+    the line's raw bytes, read back from the quarantine folder."""
+    path = work_dir(spark, "quarantine")
+    quarantine_malformed(_lines(spark, tables_dir), path)
+    return spark.read.parquet(path).select("object_key", "line_no", "problem", "line")
+
+
 def malformed_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that will load badly, quarantined under the work folder."""
     return quarantine_malformed(_lines(spark, tables_dir), work_dir(spark, "quarantine"))
