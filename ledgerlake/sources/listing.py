@@ -51,15 +51,16 @@ def _parsed(polls: DataFrame) -> DataFrame:
     )
 
 
+def _complete(r: Column) -> Column:
+    present = r.isNotNull()
+    for field in REQUIRED_FIELDS:
+        present = present & r.getField(field).isNotNull()
+    return present
+
+
 def _all_complete(resources: Column) -> Column:
-    complete = F.forall(
-        resources,
-        lambda r: r.isNotNull()
-        & r.getField("resource_id").isNotNull()
-        & r.getField("name").isNotNull()
-        & r.getField("url").isNotNull(),
-    )
-    return F.coalesce(complete, F.lit(False))
+    """True when every listed resource has a resource_id, name and url."""
+    return F.coalesce(F.forall(resources, _complete), F.lit(False))
 
 
 def with_verdict(polls: DataFrame) -> DataFrame:
