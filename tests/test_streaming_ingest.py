@@ -72,3 +72,14 @@ def test_ingest_lands_changed_files_then_writes_a_new_state_snapshot(spark, tmp_
     rerun = ingest.run_ingest(spark, polls, state_root, landing)
     assert {r.status for r in rerun.classified.collect()} == {"unchanged"} and rerun.state_path is None
     assert [tuple(r) for r in rerun.summary.collect()] == [("pkg", 0, 0, 2, 2)]
+
+
+def test_snapshot_history_counts_added_replaced_and_dropped(spark, tmp_path):
+    root = str(tmp_path / "state")
+    def items(rows):
+        return spark.createDataFrame([(r, "p", f"{r}.csv", "u", "CSV", 1, lm, "t") for r, lm in rows], STATE_SCHEMA)
+    snapshot.write_snapshot(items([("a", "1"), ("b", "1")]), root)
+    snapshot.write_snapshot(items([("a", "2"), ("b", "1"), ("c", "1")]), root)
+    snapshot.write_snapshot(items([("a", "2"), ("c", "1")]), root)
+    got = [(r.items, r.added, r.replaced, r.dropped) for r in snapshot.history(spark, root, STATE_SCHEMA).collect()]
+    assert got == [(2, 2, 0, 0), (3, 1, 1, 0), (2, 0, 0, 1)]
