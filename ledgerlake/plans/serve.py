@@ -106,6 +106,12 @@ def _table_name() -> str:
     return f"silver_{uuid.uuid4().hex[:10]}"
 
 
+def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, rows and bytes per fiscal-year partition of silver built from
+    the loaded ledger rows."""
+    return silver_sink.partition_inventory(spark, _silver_from_ledger(spark, tables_dir))
+
+
 def register_silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver built from loaded ledger rows and served through the catalog:
     every row of years 2020-2050."""
