@@ -115,3 +115,29 @@ def spend_by_standard_agency_year(ledger: DataFrame) -> DataFrame:
     return per_year.join(standard_names(pairs), AGENCY, "left").select(
         YEAR, AGENCY, "standard_name", "row_count", "total_amt"
     )
+
+
+def name_changes_by_year(ledger: DataFrame, key: str = AGENCY, name: str = NAME) -> DataFrame:
+    """Codes whose standard name differs between fiscal years: per code, the
+    number of distinct yearly standard names and the (year, name) list.
+
+    A year's standard name is the name form held by most of that year's
+    rows, ties to the smallest; spelling variants within a year therefore do
+    not count as renames.  The per-code list is bounded by the years.
+    """
+    totals = name_year_totals(ledger, key, name).where(F.col(YEAR).isNotNull())
+    forms = (
+        totals.withColumn("_form", name_form(NAME))
+        .where(F.col("_form").isNotNull() & (F.col("_form") != ""))
+        .groupBy(AGENCY, YEAR, "_form")
+        .agg(F.sum("row_count").alias("_rows"))
+    )
+    best = F.min(F.struct((-F.col("_rows")).alias("neg_rows"), F.col("_form").alias("form")))
+    yearly = forms.groupBy(AGENCY, YEAR).agg(best.getField("form").alias("year_name"))
+    per_code = yearly.groupBy(AGENCY).agg(
+        F.count_distinct("year_name").alias("name_count"),
+        F.array_sort(F.collect_list(F.struct(F.col(YEAR).alias("fiscal_year"), F.col("year_name").alias("name")))).alias(
+            "names_by_year"
+        ),
+    )
+    return per_code.where(F.col("name_count") > 1).select(F.col(AGENCY).alias(key), "name_count", "names_by_year")

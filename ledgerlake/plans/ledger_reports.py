@@ -585,3 +585,8 @@ SELECT source_file, q AS EXTRACTED_QUARTER, count(*) AS period_rows, count(*) FI
        coalesce(list_sort(list(DISTINCT p) FILTER (WHERE outside)), []::INTEGER[]) AS mismatched_periods
 FROM k GROUP BY source_file, q
 """
+
+
+def agency_code_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agency codes whose standard name changes between fiscal years."""
+    return names.name_changes_by_year(_ledger(spark, tables_dir))

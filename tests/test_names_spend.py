@@ -78,3 +78,12 @@ def test_quarter_coverage_and_period_mismatch(spark):
     rows = [row(period=p, source="file:///raw/p/FY2024_QTR2.csv") for p in ("4", "6", "7", "13", "x", "1", "1.0")]
     m = coverage.period_quarter_mismatch(ledger(spark, rows)).collect()[0]
     assert (m.EXTRACTED_QUARTER, m.period_rows, m.mismatched_rows, list(m.mismatched_periods)) == ("2", 5, 3, [1, 7])
+
+
+def test_renames_ignore_spelling_variants_within_a_year(spark):
+    rows = ([row("1", "OLD NAME", year="2021")] * 2 + [row("1", "OLD NAME.", year="2021")]
+            + [row("1", "NEW NAME", year="2022")] * 3 + [row("1", "OLD NAME", year="2022")]
+            + [row("2", "SAME", year="2021"), row("2", "SAME.", year="2022"), row("3", "X", year=None)])
+    got = [(r.AGENCYNBR, r.name_count, [(n.fiscal_year, n.name) for n in r.names_by_year])
+           for r in names.name_changes_by_year(ledger(spark, rows)).collect()]
+    assert got == [("1", 2, [(2021, "OLD NAME"), (2022, "NEW NAME")])]
