@@ -30,10 +30,10 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices_by_bytes(
-    batches: Iterable[pa.RecordBatch], text_col: str, limit: int = 2_000_000
+    batches: Iterable[pa.RecordBatch], text_col: str, limit: int = 2_000_000, rows: int = 10_000
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``limit`` bytes of text, or of one
-    row, so that a task's memory doesn't depend on how long the texts are."""
+    """The same rows in batches of at most ``rows`` rows and ``limit`` bytes of
+    text (or one row), so that a task's memory doesn't grow with its input."""
     for batch in batches:
         if not len(batch):
             continue
@@ -41,7 +41,7 @@ def slices_by_bytes(
         first = 0
         while first < len(batch):
             last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-            last = min(max(last, first + 1), len(batch))
+            last = min(max(last, first + 1), first + rows, len(batch))
             yield batch.slice(first, last - first)
             first = last
 
