@@ -1,13 +1,14 @@
 """Connected components of a bipartite graph, as iterated DataFrame joins.
 
 Nodes are linked when they share a hub (for example account codes sharing a
-description).  Each round, every hub takes the smallest label of its nodes and
-every node the smallest label of its hubs (hash-min propagation); a node then
-jumps to its label's own label, which halves long chains.  Labels only
-decrease and always name a node of the same component, so at the fixed point
-every node carries its component's smallest node.  Each round's labels are
-checkpointed to the shared checkpoint folder, which keeps lineage short and
-lets a lost executor's work be recomputed from the last round only.
+description).  Nodes with one label form a group.  In each round every group
+finds the smallest label among all groups that share a hub with any of its
+members, then takes that group's own finding, so chains shorten from all sides
+at once and the rounds grow with the logarithm of a chain's length.  Labels only
+decrease and always name a node of the same component; when no group finds a
+smaller one, every node carries its component's smallest node.  Each round's
+labels are checkpointed to the shared checkpoint folder, which keeps lineage
+short and lets a lost executor's work be recomputed from the last round only.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlake.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub") -> DataFrame:
     """(node, component) for every node of ``edges``, component being the
     smallest node linked to it directly or through a chain of shared hubs."""
     checkpoint_root(edges.sparkSession)
@@ -28,25 +29,16 @@ def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub",
         .distinct()
         .checkpoint()
     )
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        hub_min = links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        node_min = links.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("candidate"))
-        stepped = labels.join(node_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("candidate", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        # Pointer jump: take the label's own new label when it is smaller.
-        of_label = stepped.select(F.col("node").alias("label"), F.col("label").alias("_label_of_label"))
-        jumped = stepped.join(of_label, "label", "left").select(
-            "node",
-            F.least("label", F.coalesce("_label_of_label", "label")).alias("label"),
-            "_old",
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+    labels = links.select("node").distinct().withColumn("label", F.col("node"))
+    while True:
+        labelled = links.join(labels, "node").select("hub", "label").distinct()
+        nearest = labelled.groupBy("hub").agg(F.min("label").alias("seen"))
+        found = labelled.join(nearest, "hub").groupBy("label").agg(F.min("seen").alias("seen")).checkpoint()
+        if found.where("seen < label").isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        onward = found.select(F.col("label").alias("seen"), F.col("seen").alias("next"))
+        moves = found.join(onward, "seen").select("label", "next")
+        labels = labels.join(moves, "label").select("node", F.col("next").alias("label")).checkpoint()
 
 
 def code_description_groups(pairs: DataFrame, code: str, description: str) -> DataFrame:

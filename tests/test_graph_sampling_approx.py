@@ -79,3 +79,11 @@ def test_approximate_statistics_stay_within_their_bounds(spark):
     for p, value in ((0.5, q.p50), (0.9, q.p90), (0.99, q.p99)):
         rank = amounts.index(value)
         assert abs(rank - p * len(amounts)) <= 0.01 * len(amounts)
+
+
+def test_long_chains_are_one_group(spark):
+    """The smallest code sits at the far end of a chain of 300."""
+    chain = [f"{(i * 7 + 1) % 300 + 100}" for i in range(299)] + ["000"]
+    pairs = [(code, f"D{i + side}") for i, code in enumerate(chain) for side in (0, 1)]
+    links = spark.createDataFrame(pairs, "node string, hub string")
+    assert {r.component for r in graph.connected_components(links).collect()} == {"000"}
