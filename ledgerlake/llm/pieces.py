@@ -23,11 +23,12 @@ from operator import add
 from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from ledgerlake.llm.arrow import replace_column, ship_code, slices_by_bytes
+from ledgerlake.llm.arrow import list_array, replace_column, ship_code, slices_by_bytes
 
 SPACE = "▁"  # how the model writes a space
 #: Parts whose encodings a Python worker keeps at a time.
@@ -193,7 +194,9 @@ def _encoder(model: bytes) -> PieceEncoder:
 def _encoded(batches: Iterable[pa.RecordBatch], text_col: str, model: bytes) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(model)
     for batch in slices_by_bytes(batches, text_col):
-        ids = pa.array([encoder.encode(t) for t in batch.column(text_col).to_pylist()], pa.list_(pa.int32()))
+        found = [encoder.encode_text(t) for t in batch.column(text_col).to_pylist()]
+        numbers = np.fromstring(",".join([f.ids for f in found if f.ids]), dtype=np.int32, sep=",")
+        ids = list_array(np.array([f.count for f in found]), pa.array(numbers))
         yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "piece_ids"])
 
 
