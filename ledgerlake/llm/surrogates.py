@@ -34,6 +34,8 @@ PATTERNS = {
     "person": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?(?!\p{{L}})",
 }
 ANY = "|".join(PATTERNS.values())
+#: Every entity holds one of these; most texts hold none, which is quick to see.
+HINT = rf"[\d@=]|(?<!\p{{L}}){_TITLE}\p{{Lu}}"
 
 _DIGITS, _HEX = ["0123456789"], ["0123456789abcdef", "0123456789ABCDEF"]
 _LETTERS = [
@@ -126,7 +128,7 @@ def surrogate(entity: Column, key: str) -> Column:
 
 def entities(text: Column) -> Column:
     """All personal data and secrets in a text, in order, repeats included."""
-    return F.when(text.rlike(ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def with_surrogates(text: Column, key: str) -> Column:
@@ -135,7 +137,7 @@ def with_surrogates(text: Column, key: str) -> Column:
     between = F.split(text, ANY)
     found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda e: surrogate(e, key))
     joined = F.zip_with(between, found, lambda before, new: F.concat(before, F.coalesce(new, F.lit(""))))
-    return F.when(text.rlike(ANY), F.array_join(joined, "")).otherwise(text)
+    return F.when(text.rlike(HINT), F.array_join(joined, "")).otherwise(text)
 
 
 def replace_private(documents: DataFrame, key: str, text_col: str = "text") -> DataFrame:
