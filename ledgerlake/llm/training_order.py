@@ -101,7 +101,7 @@ def write_training_order(
     found = texts.mapInArrow(partial(_sequences, ranks=ranks, length=length), "part long, place long, tokens binary, doc_ids array<long>")
     found.write.option("compression", "zstd").parquet(stored)
     sequences = spark.read.parquet(stored)
-    parts = sequences.groupBy("part").agg(F.count("*").alias("rows"))
+    parts = sequences.groupBy("part").agg(F.count("*").alias("rows"))  # one row for each input partition
     before = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     total = parts.agg(F.sum("rows")).first()[0] or 0
 
@@ -109,7 +109,7 @@ def write_training_order(
     def slot_of(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), total, key))
 
-    placed = sequences.join(parts.select("part", before.alias("before")), "part").withColumn("slot", slot_of(F.col("before") + F.col("place")))
+    placed = sequences.join(F.broadcast(parts.select("part", before.alias("before"))), "part").withColumn("slot", slot_of(F.col("before") + F.col("place")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_slots))
     shards = max(1, -(-total // shard_slots))
     records = placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
