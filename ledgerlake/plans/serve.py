@@ -85,13 +85,10 @@ def query_silver(spark: SparkSession, sql: str, results_path: str | None = None,
 def store_result(spark: SparkSession, result: DataFrame, results_path: str, fmt: str = "parquet") -> DataFrame:
     """Write a query result and return it read back from storage."""
     if fmt == "csv":
-        result.write.mode("overwrite").option("header", "true").csv(results_path)
-        return (
-            spark.read.schema(result.schema)
-            .option("header", "true")
-            .option("multiLine", "true")
-            .csv(results_path)
-        )
+        # Keep spaces, and tell nulls from empty texts by a private-use character.
+        exact = {"header": True, "nullValue": "\uE000", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        result.write.mode("overwrite").options(**exact).csv(results_path)
+        return spark.read.schema(result.schema).options(**exact, multiLine=True).csv(results_path)
     result.write.mode("overwrite").parquet(results_path)
     return spark.read.schema(result.schema).parquet(results_path)
 

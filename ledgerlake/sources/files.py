@@ -8,7 +8,7 @@ to a local folder, HDFS or an object store named by URI.
 from __future__ import annotations
 
 import datetime as _dt
-import urllib.parse
+import re
 import urllib.request
 import uuid
 from collections.abc import Iterator
@@ -24,14 +24,12 @@ _CHUNK = 8 * 1024 * 1024
 
 
 def filesystem(uri: str):
-    """(pyarrow filesystem, path) for a URI or absolute local path.
-
-    ``file:`` URIs as Spark reports them are URL-encoded and are decoded here.
-    """
+    """(pyarrow filesystem, path) for a URI or absolute local path, neither of
+    them URL-encoded."""
     from pyarrow import fs
 
     if uri.startswith("file:") or uri.startswith("/"):
-        path = urllib.parse.unquote(uri[len("file:"):]) if uri.startswith("file:") else uri
+        path = uri.removeprefix("file:")
         return fs.LocalFileSystem(), "/" + path.lstrip("/")
     return fs.FileSystem.from_uri(uri)
 
@@ -40,8 +38,14 @@ def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def literal_path(path: str) -> str:
+    """``path`` for a Spark reader that would take ``[``, ``*``, ``?`` and braces
+    in a file's name as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def object_key(path: Column | str) -> Column:
-    """The landing key 'raw/<package>/<file>' of a file URI, URL-decoded.
+    """The landing key 'raw/<package>/<file>' of a URL-encoded file URI, decoded.
 
     A literal '+' in a URI is a plus sign, not an encoded space."""
     p = F.col(path) if isinstance(path, str) else path
@@ -55,7 +59,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     ``content`` column when it is not selected."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select(
-        F.col("path"), object_key("path").alias("object_key"), F.col("length").alias("size_bytes")
+        F.col("path"), F.regexp_extract("path", r"(raw/[^/]*/[^/]*)\z", 1).alias("object_key"), F.col("length").alias("size_bytes")
     )
 
 
@@ -67,17 +71,32 @@ def _copy(url: str, destination: str, timeout: float) -> int:
     fs.create_dir(parent, recursive=True)
     temporary = f"{parent}/_tmp_upload_{uuid.uuid4().hex[:10]}.part"
     copied = 0
-    with urllib.request.urlopen(url, timeout=timeout) as response, fs.open_output_stream(temporary) as out:
-        while True:
-            chunk = response.read(_CHUNK)
-            if not chunk:
-                break
-            out.write(chunk)
-            copied += len(chunk)
-    fs.move(temporary, path)
+    try:
+        with urllib.request.urlopen(url, timeout=timeout) as response, fs.open_output_stream(temporary) as out:
+            while chunk := response.read(_CHUNK):
+                out.write(chunk)
+                copied += len(chunk)
+        fs.move(temporary, path)
+    except BaseException:
+        if fs.get_file_info(temporary).is_file:
+            fs.delete_file(temporary)
+        raise
     return copied
 
 
+def _checked(name: str) -> str:
+    """``name`` if it names a file or folder right below another one."""
+    if not name or name in (".", "..") or "/" in name or "\\" in name:
+        raise ValueError(f"not a plain file name: {name!r}")
+    return name
+
+
+def _spread(files: DataFrame, *columns: str) -> DataFrame:
+    """The files dealt over as many tasks as a shuffle has.  The number is given
+    outright, as adaptive execution would merge such small partitions into one."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 LANDED_SCHEMA = "resource_id string, object_key string, bytes bigint, retrieved_at string"
 
 
@@ -88,6 +107,7 @@ def land_files(resources: DataFrame, landing_root: str, timeout: float = 60.0) -
     ``resources`` holds resource_id, package_name, name and url.  Each copy
     has a ``timeout``-second network timeout; any error fails its task, and
     after Spark's task retries, the run.  A retried copy simply overwrites.
+    A package or file name that would lead out of its folder fails too.
     Returns one row per landed file with the time it landed (ISO 8601 UTC).
     The result must be materialised once (written or checkpointed) before it
     is used twice, or the copies run again.
@@ -97,17 +117,14 @@ def land_files(resources: DataFrame, landing_root: str, timeout: float = 60.0) -
         for batch in batches:
             out = []
             for r in batch.itertuples(index=False):
-                key = f"raw/{r.package_name}/{r.name}"
+                key = f"raw/{_checked(r.package_name)}/{_checked(r.name)}"
                 size = _copy(r.url, join_path(landing_root, key), timeout)
                 landed_at = _dt.datetime.now(_dt.timezone.utc).isoformat()
                 out.append((r.resource_id, key, size, landed_at))
             yield pd.DataFrame(out, columns=["resource_id", "object_key", "bytes", "retrieved_at"])
 
     ship_package(resources.sparkSession, ledgerlake)
-    # One file per task slot spreads large copies over the cluster.
-    spread = resources.select("resource_id", "package_name", "name", "url").repartition(
-        "package_name", "name"
-    )
+    spread = _spread(resources.select("resource_id", "package_name", "name", "url"), "package_name", "name")
     return spread.mapInPandas(copy_all, LANDED_SCHEMA)
 
 
@@ -119,7 +136,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     bounded however large the file; files are spread over tasks.
     """
     ship_package(spark, ledgerlake)
-    paths = list_files(spark, root).select("path", "object_key").repartition("path")
+    paths = _spread(list_files(spark, root).select("path", "object_key"), "path")
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,12 +183,12 @@ def raw_text_lines(spark: SparkSession, root: str) -> DataFrame:
     return text.select(object_key(F.col("_metadata.file_path")).alias("object_key"), F.col("value").cast("binary").alias("line"))
 
 
-def first_lines(spark: SparkSession, root: str, limit_bytes: int = 1 << 20) -> DataFrame:
+def first_lines(spark: SparkSession, root: str) -> DataFrame:
     """The first line (header) of every file under ``root``: (object_key,
     line_no = 1, line with its terminator).  Each task opens its files and
     reads only up to the first line break."""
     ship_package(spark, ledgerlake)
-    paths = list_files(spark, root).select("path", "object_key").repartition("path")
+    paths = _spread(list_files(spark, root).select("path", "object_key"), "path")
 
     def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -179,15 +196,14 @@ def first_lines(spark: SparkSession, root: str, limit_bytes: int = 1 << 20) -> D
             for r in batch.itertuples(index=False):
                 fs, path = filesystem(r.path)
                 with fs.open_input_stream(path) as stream:
-                    head = b""
-                    while b"\n" not in head and len(head) < limit_bytes:
-                        chunk = stream.read(64 * 1024)
-                        if not chunk:
+                    chunks = []
+                    while chunk := stream.read(64 * 1024):
+                        chunks.append(chunk)
+                        if b"\n" in chunk:
+                            chunks[-1] = chunk[: chunk.index(b"\n") + 1]
                             break
-                        head += chunk
-                end = head.find(b"\n")
                 keys.append(r.object_key)
-                lines.append(head if end < 0 else head[: end + 1])
+                lines.append(b"".join(chunks))
             yield pd.DataFrame({"object_key": keys, "line_no": [1] * len(keys), "line": lines})
 
     return paths.mapInPandas(heads, "object_key string, line_no bigint, line binary")

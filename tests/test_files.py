@@ -1,5 +1,8 @@
 import os
 
+import pytest
+
+from ledgerlake.plans import serve
 from ledgerlake.schema import LEDGER_COLUMNS
 from ledgerlake.sources import encoding, files, ledger_csv
 from ledgerlake.plans import exploratory
@@ -104,3 +107,30 @@ def test_inferred_types_and_exploratory_load(spark, tmp_path):
     assert [tuple(r) for r in loaded.failed.collect()] == [("raw/p/3.csv", "conversion")]
     created = exploratory.create_table_like(spark, root, "explore_like", str(tmp_path / "like"))
     assert created.count() == 0 and dict(created.dtypes)["FISCAL_YEAR"] == "int"
+
+
+@pytest.mark.parametrize("name", ["FY24 [Q1].csv", "50% cut.csv", "a%20b.csv", "a+b.csv"])
+def test_any_file_name_is_listed_and_read(spark, tmp_path, name):
+    folder = tmp_path / "raw" / "pkg"
+    folder.mkdir(parents=True)
+    long_header = ",".join(LEDGER_COLUMNS) + " " * (2 << 20)
+    (folder / name).write_text(long_header + "\n1" + "," * (len(LEDGER_COLUMNS) - 1) + "\n")
+    assert [r.object_key for r in files.list_files(spark, str(tmp_path)).collect()] == [f"raw/pkg/{name}"]
+    assert [r.object_key for r in encoding.read_mixed_encoding(spark, str(tmp_path)).rows.collect()] == [f"raw/pkg/{name}"]
+    assert [len(r.line) for r in files.first_lines(spark, str(tmp_path)).collect()] == [len(long_header) + 1]
+
+
+def test_copies_stay_in_their_folder_and_leave_no_parts(spark, tmp_path):
+    rows = "resource_id string, package_name string, name string, url string"
+    for name, url in (("../../esc.csv", __file__), ("gone.csv", str(tmp_path / "none"))):
+        resources = spark.createDataFrame([("r", "pkg", name, f"file://{url}")], rows)
+        with pytest.raises(Exception):
+            files.land_files(resources, str(tmp_path / "land")).collect()
+    assert not [p for p in tmp_path.rglob("*") if p.is_file()]
+
+
+def test_stored_csv_results_come_back_exactly(spark, tmp_path):
+    values = [" 101", "101", "", None, "a ", 'say "x", y']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    stored = serve.store_result(spark, df, str(tmp_path / "out"), "csv")
+    assert {r.i: r.v for r in stored.collect()} == dict(enumerate(values))

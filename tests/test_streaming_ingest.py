@@ -1,5 +1,7 @@
 import datetime as dt
 import json
+import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ def test_running_totals_survive_a_restart_without_double_counting(spark, tmp_pat
     df.limit(2).write.parquet(f"{source}/a")
     running_totals.run_agency_running_totals(spark, f"{source}/*", sink, checkpoint)
     df.subtract(df.limit(2)).unionAll(df.where(F.col("AGENCYNBR") == "1").limit(1)).write.parquet(f"{source}/b")
+    month_ago = time.time() - 30 * 86400
+    for name in os.listdir(f"{source}/b"):  # restored files keep old times
+        os.utime(f"{source}/b/{name}", (month_ago, month_ago))
     got = running_totals.run_agency_running_totals(spark, f"{source}/*", sink, checkpoint)
     again = running_totals.run_agency_running_totals(spark, f"{source}/*", sink, checkpoint)
     expected = {tuple(r) for r in running_totals_by_agency(df).collect()}
