@@ -7,8 +7,8 @@ members, then takes that group's own finding, so chains shorten from all sides
 at once and the rounds grow with the logarithm of a chain's length.  Labels only
 decrease and always name a node of the same component; when no group finds a
 smaller one, every node carries its component's smallest node.  Each round's
-labels are checkpointed to the shared checkpoint folder, which keeps lineage
-short and lets a lost executor's work be recomputed from the last round only.
+labels are written to the shared work folder, which keeps lineage short and lets
+a lost executor's work be recomputed from the last round only.
 """
 
 from __future__ import annotations
@@ -16,29 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import checkpoint_root
+from ledgerlake.session import stored
 
 
 def connected_components(edges: DataFrame, node: str = "node", hub: str = "hub") -> DataFrame:
     """(node, component) for every node of ``edges``, component being the
     smallest node linked to it directly or through a chain of shared hubs."""
-    checkpoint_root(edges.sparkSession)
-    links = (
-        edges.select(F.col(node).alias("node"), F.col(hub).alias("hub"))
-        .where(F.col("node").isNotNull() & F.col("hub").isNotNull())
-        .distinct()
-        .checkpoint()
-    )
+    named = edges.select(F.col(node).alias("node"), F.col(hub).alias("hub"))
+    links = stored(named.where(F.col("node").isNotNull() & F.col("hub").isNotNull()).distinct(), "links")
     labels = links.select("node").distinct().withColumn("label", F.col("node"))
     while True:
-        labelled = links.join(labels, "node").select("hub", "label").distinct()
+        labelled = links.join(labels, "node").select("hub", "label")
         nearest = labelled.groupBy("hub").agg(F.min("label").alias("seen"))
-        found = labelled.join(nearest, "hub").groupBy("label").agg(F.min("seen").alias("seen")).checkpoint()
+        found = stored(labelled.join(nearest, "hub").groupBy("label").agg(F.min("seen").alias("seen")), "nearest")
         if found.where("seen < label").isEmpty():
             return labels.withColumnRenamed("label", "component")
         onward = found.select(F.col("label").alias("seen"), F.col("seen").alias("next"))
         moves = found.join(onward, "seen").select("label", "next")
-        labels = labels.join(moves, "label").select("node", F.col("next").alias("label")).checkpoint()
+        labels = stored(labels.join(moves, "label").select("node", F.col("next").alias("label")), "labels")
 
 
 def code_description_groups(pairs: DataFrame, code: str, description: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings the jobs rely on.  Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time; skew-join splitting protects the
@@ -78,6 +78,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new work folder and read back.
+
+    Like a checkpoint this cuts the lineage, but it computes ``df`` once, and the
+    written size lets Spark broadcast a small table in later joins.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(uri: str) -> str:
     """Path part of a ``file:`` URI, or the argument when it has no scheme."""
     if uri.startswith("file://"):
