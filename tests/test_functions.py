@@ -9,6 +9,7 @@ from ledgerlake.functions import (
     extract_quarter,
     file_year,
     money,
+    money_sum,
     name_form,
 )
 
@@ -83,3 +84,8 @@ def test_quarter_in_name_reads_common_spellings(spark):
              "raw/p/Ledger FY2024 Q1.csv", "raw/p/FY2020_Annual_Adjustments.csv", "raw/p/QTR12.csv", "raw/p/techq1.csv",
              "raw/QTR1/FY2024.csv"]
     assert one_column(spark, names, quarter_in_name) == [2, 3, 4, 1, None, None, None, None]
+
+
+def test_large_amounts_count_in_totals(spark):
+    amounts = spark.createDataFrame([(2e16,), (-2e16,), (1.5,)], "amount double")
+    assert str(amounts.agg(money_sum("amount")).first()[0]) == "1.50"
