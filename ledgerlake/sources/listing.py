@@ -7,7 +7,7 @@ verdict.  Everything stays in the JVM; one poll is one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,17 +171,20 @@ def filter_csv_resources(resources: DataFrame) -> DataFrame:
     return resources.where(is_csv_url(F.col("url")))
 
 
+def _newest(polls: DataFrame) -> DataFrame:
+    """Each package's poll with the greatest fetched_at, its body unread."""
+    newest = F.max_by(F.struct(*polls.columns), F.struct("fetched_at")).alias("newest")
+    return polls.groupBy(F.col("package_name").alias("package")).agg(newest).select("newest.*")
+
+
 def latest_polls(polls: DataFrame) -> DataFrame:
     """Each package's poll with the greatest fetched_at, with its verdict."""
-    v = with_verdict(distinct_polls(polls))
-    newest = Window.partitionBy("package_name").orderBy(F.desc("fetched_at"))
-    return v.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+    return with_verdict(_newest(polls))
 
 
 def current_listing(polls: DataFrame, full: bool = False) -> DataFrame:
     """Resources of each package's latest poll, when that poll is accepted."""
-    latest = latest_polls(polls).where(F.col("verdict") == VERDICT_OK).select(*polls.columns)
-    return listed_resources(latest, full=full)
+    return listed_resources(_newest(polls), full=full)
 
 
 def accepted_packages(polls: DataFrame) -> DataFrame:
