@@ -146,3 +146,33 @@ def running_totals_by_agency(rows: DataFrame) -> DataFrame:
     return rows.groupBy("AGENCYNBR").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum(money(AMOUNT)).cast(MONEY).alias("total_amt")
     )
+
+
+def budget_execution(silver: DataFrame) -> DataFrame:
+    """Budget, actual and committed amounts per fiscal year and agency, what
+    remains, and the first period by whose end more than the year's budget was
+    spent or committed (null if none).  Rows without a period count in the
+    amounts only.  One row per year, agency and period is left after the first
+    aggregation, so the running totals are small."""
+    amount = money(AMOUNT)
+    spent = F.col("LEDGER").isin("ACTUALS", "ENCUMBRANCE")
+    rows = _with_year(silver).where(F.col("AGENCYNBR").isNotNull())
+    by_period = rows.groupBy(YEAR, "AGENCYNBR", PERIOD).agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("LEDGER") == ledger, amount)), F.lit(0)).alias(name)
+            for ledger, name in (("BUDGETS", "budget"), ("ACTUALS", "actual"), ("ENCUMBRANCE", "encumbered"))
+        ],
+        F.coalesce(F.max(spent), F.lit(False)).alias("has_spending"),
+    )
+    year = Window.partitionBy(YEAR, "AGENCYNBR")
+    in_period = F.when(F.col(PERIOD).isNotNull(), F.col("actual") + F.col("encumbered"))
+    running = by_period.withColumn("to_date", F.sum(in_period).over(year.orderBy(PERIOD))).withColumn(
+        "year_budget", F.sum("budget").over(year)
+    )
+    over = F.col("has_spending") & (F.col("to_date") > F.col("year_budget"))
+    totals = running.groupBy(YEAR, "AGENCYNBR").agg(
+        *[F.sum(name).cast(MONEY).alias(f"{name}_amt") for name in ("budget", "actual", "encumbered")],
+        F.min(F.when(over, F.col(PERIOD))).alias("overrun_period"),
+    )
+    remaining = (F.col("budget_amt") - F.col("actual_amt") - F.col("encumbered_amt")).cast(MONEY)
+    return totals.select(YEAR, "AGENCYNBR", "budget_amt", "actual_amt", "encumbered_amt", remaining.alias("remaining_amt"), "overrun_period")

@@ -232,6 +232,11 @@ def late_posting_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.late_posting_summary(_silver(spark, tables_dir))
 
 
+def budget_execution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget against spending per agency and year, with the period of overrun."""
+    return spend.budget_execution(_silver(spark, tables_dir))
+
+
 def period_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regular periods without rows per agency and served year."""
     return spend.period_coverage_gaps(_silver(spark, tables_dir))
@@ -517,6 +522,28 @@ SELECT FISCAL_YEAR, LEDGER, FUND_CODE, count(*) AS row_count, {money_sum_sql('PO
 FROM silver WHERE FISCAL_YEAR IS NOT NULL GROUP BY FISCAL_YEAR, LEDGER, FUND_CODE
 """
 
+BUDGET_EXECUTION_SQL = f"""
+WITH {SILVER_VIEW_SQL},
+amounts AS (SELECT FISCAL_YEAR, AGENCYNBR, LEDGER, ACCOUNTING_PERIOD, {_money('POSTED_TOTAL_AMT')} AS amt
+            FROM silver WHERE FISCAL_YEAR IS NOT NULL AND AGENCYNBR IS NOT NULL),
+years AS (SELECT FISCAL_YEAR, AGENCYNBR,
+                 coalesce(sum(amt) FILTER (WHERE LEDGER = 'BUDGETS'), 0) AS budget,
+                 coalesce(sum(amt) FILTER (WHERE LEDGER = 'ACTUALS'), 0) AS actual,
+                 coalesce(sum(amt) FILTER (WHERE LEDGER = 'ENCUMBRANCE'), 0) AS encumbered
+          FROM amounts GROUP BY FISCAL_YEAR, AGENCYNBR),
+spending AS (SELECT * FROM amounts WHERE LEDGER IN ('ACTUALS', 'ENCUMBRANCE') AND ACCOUNTING_PERIOD IS NOT NULL),
+periods AS (SELECT DISTINCT FISCAL_YEAR, AGENCYNBR, ACCOUNTING_PERIOD FROM spending),
+to_date AS (SELECT p.FISCAL_YEAR, p.AGENCYNBR, p.ACCOUNTING_PERIOD, coalesce(sum(s.amt), 0) AS total
+            FROM periods p JOIN spending s ON s.FISCAL_YEAR = p.FISCAL_YEAR AND s.AGENCYNBR = p.AGENCYNBR
+             AND s.ACCOUNTING_PERIOD <= p.ACCOUNTING_PERIOD
+            GROUP BY ALL)
+SELECT y.FISCAL_YEAR, y.AGENCYNBR, CAST(budget AS DECIMAL(18,2)) AS budget_amt, CAST(actual AS DECIMAL(18,2)) AS actual_amt,
+       CAST(encumbered AS DECIMAL(18,2)) AS encumbered_amt, CAST(budget - actual - encumbered AS DECIMAL(18,2)) AS remaining_amt,
+       (SELECT min(t.ACCOUNTING_PERIOD) FROM to_date t
+        WHERE t.FISCAL_YEAR = y.FISCAL_YEAR AND t.AGENCYNBR = y.AGENCYNBR AND t.total > y.budget) AS overrun_period
+FROM years y
+"""
+
 SPEND_BY_ACCOUNT_YEAR_SQL = f"""
 WITH {SILVER_VIEW_SQL}
 SELECT FISCAL_YEAR, ACCOUNT, count(*) AS row_count, {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt

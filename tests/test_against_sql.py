@@ -16,7 +16,7 @@ LEDGER = [
     "preview_rows", "standardize_agency_names", "agency_dimension", "spend_by_standard_agency_year",
     "gold_spend_by_year_quarter_agency", "spend_by_fund_year", "spend_by_account_year", "top_agencies_by_spend",
     "agency_spend_year_over_year", "late_posting_summary", "period_coverage_gaps", "spend_by_period_cumulative",
-    "period_quarter_mismatch",
+    "period_quarter_mismatch", "budget_execution",
 ]
 LISTING = [
     "validate_listing_responses", "parse_resource_listing", "filter_csv_resources", "change_summary",
