@@ -8,6 +8,7 @@ to a local folder, HDFS or an object store named by URI.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import re
 import urllib.request
 import uuid
@@ -63,25 +64,38 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _copy(url: str, destination: str, timeout: float) -> int:
+def _opened(url: str, timeout: float, storage_urls: bool):
+    """A stream of what ``url`` serves: a web address, or with ``storage_urls``
+    also a path or URI of any storage."""
+    if url.lower().startswith(("http://", "https://")):
+        return urllib.request.urlopen(url, timeout=timeout)
+    if not storage_urls:
+        raise ValueError(f"not a web address: {url!r}")
+    fs, path = filesystem(url)
+    return fs.open_input_stream(path, compression=None)
+
+
+def _copy(url: str, destination: str, timeout: float, storage_urls: bool) -> tuple[int, str]:
     """Copy ``url`` to ``destination`` through a temporary name, so a reader
-    never sees a half-written file; returns the bytes copied."""
+    never sees a half-written file; returns the bytes copied and their SHA-256."""
     fs, path = filesystem(destination)
     parent = path.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
     temporary = f"{parent}/_tmp_upload_{uuid.uuid4().hex[:10]}.part"
-    copied = 0
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as response, fs.open_output_stream(temporary) as out:
-            while chunk := response.read(_CHUNK):
-                out.write(chunk)
-                copied += len(chunk)
-        fs.move(temporary, path)
-    except BaseException:
-        if fs.get_file_info(temporary).is_file:
-            fs.delete_file(temporary)
-        raise
-    return copied
+    copied, digest = 0, hashlib.sha256()
+    with _opened(url, timeout, storage_urls) as response:
+        fs.create_dir(parent, recursive=True)
+        try:
+            with fs.open_output_stream(temporary) as out:
+                while chunk := response.read(_CHUNK):
+                    out.write(chunk)
+                    digest.update(chunk)
+                    copied += len(chunk)
+            fs.move(temporary, path)
+        except BaseException:
+            if fs.get_file_info(temporary).is_file:
+                fs.delete_file(temporary)
+            raise
+    return copied, digest.hexdigest()
 
 
 def _checked(name: str) -> str:
@@ -97,35 +111,54 @@ def _spread(files: DataFrame, *columns: str) -> DataFrame:
     return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
-LANDED_SCHEMA = "resource_id string, object_key string, bytes bigint, retrieved_at string"
+LANDED_COLUMNS = ["resource_id", "object_key", "bytes", "retrieved_at"]
+_ATTEMPT_SCHEMA = "resource_id string, object_key string, bytes bigint, retrieved_at string, sha256 string, error string"
 
 
-def land_files(resources: DataFrame, landing_root: str, timeout: float = 60.0) -> DataFrame:
+def _attempts(resources: DataFrame, landing_root: str, timeout: float, storage_urls: bool, keep_going: bool) -> DataFrame:
+    def copy_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for r in batch.itertuples(index=False):
+                key = size = landed_at = sha256 = error = None
+                try:
+                    key = f"raw/{_checked(r.package_name)}/{_checked(r.name)}"
+                    size, sha256 = _copy(r.url, join_path(landing_root, key), timeout, storage_urls)
+                    landed_at = _dt.datetime.now(_dt.timezone.utc).isoformat()
+                except Exception as e:
+                    if not keep_going:
+                        raise
+                    error = f"{type(e).__name__}: {e}"
+                out.append((r.resource_id, key, size, landed_at, sha256, error))
+            frame = pd.DataFrame(out, columns=[*LANDED_COLUMNS, "sha256", "error"])
+            yield frame.astype({"bytes": "Int64"})
+
+    ship_package(resources.sparkSession, ledgerlake)
+    spread = _spread(resources.select("resource_id", "package_name", "name", "url"), "package_name", "name")
+    return spread.mapInPandas(copy_all, _ATTEMPT_SCHEMA)
+
+
+def land_files(resources: DataFrame, landing_root: str, timeout: float = 60.0, storage_urls: bool = False) -> DataFrame:
     """Copy each resource's url to ``<landing_root>/raw/<package_name>/<name>``,
     overwriting, on executors.
 
     ``resources`` holds resource_id, package_name, name and url.  Each copy
     has a ``timeout``-second network timeout; any error fails its task, and
     after Spark's task retries, the run.  A retried copy simply overwrites.
-    A package or file name that would lead out of its folder fails too.
+    A package or file name that would lead out of its folder fails too, and so
+    does a url that isn't http or https, unless ``storage_urls`` allows paths
+    and URIs of any storage.
     Returns one row per landed file with the time it landed (ISO 8601 UTC).
     The result must be materialised once (written or checkpointed) before it
     is used twice, or the copies run again.
     """
+    return _attempts(resources, landing_root, timeout, storage_urls, keep_going=False).select(*LANDED_COLUMNS)
 
-    def copy_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for r in batch.itertuples(index=False):
-                key = f"raw/{_checked(r.package_name)}/{_checked(r.name)}"
-                size = _copy(r.url, join_path(landing_root, key), timeout)
-                landed_at = _dt.datetime.now(_dt.timezone.utc).isoformat()
-                out.append((r.resource_id, key, size, landed_at))
-            yield pd.DataFrame(out, columns=["resource_id", "object_key", "bytes", "retrieved_at"])
 
-    ship_package(resources.sparkSession, ledgerlake)
-    spread = _spread(resources.select("resource_id", "package_name", "name", "url"), "package_name", "name")
-    return spread.mapInPandas(copy_all, LANDED_SCHEMA)
+def try_landing(resources: DataFrame, landing_root: str, timeout: float = 60.0, storage_urls: bool = False) -> DataFrame:
+    """Like :func:`land_files`, but a failed copy doesn't stop the others: every
+    resource gives a row, with the SHA-256 of the landed bytes or an ``error``."""
+    return _attempts(resources, landing_root, timeout, storage_urls, keep_going=True)
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -84,10 +84,10 @@ def test_land_files_copies_and_overwrites(spark, tmp_path):
         [("r1", "pkg", "F.csv", f"file://{source}/f.csv")], "resource_id string, package_name string, name string, url string"
     )
     landing = str(tmp_path / "landing")
-    landed = files.land_files(resources, landing).collect()
+    landed = files.land_files(resources, landing, storage_urls=True).collect()
     assert landed[0].object_key == "raw/pkg/F.csv" and landed[0].bytes == 2
     (source / "f.csv").write_bytes(b"version two")
-    files.land_files(resources, landing).collect()
+    files.land_files(resources, landing, storage_urls=True).collect()
     assert (tmp_path / "landing/raw/pkg/F.csv").read_bytes() == b"version two"
     assert sorted(os.listdir(tmp_path / "landing/raw/pkg")) == ["F.csv"]
 
@@ -100,11 +100,13 @@ def test_inferred_types_and_exploratory_load(spark, tmp_path):
     write(root, "raw/p/1.csv", first.encode())
     write(root, "raw/p/2.csv", good.encode())
     write(root, "raw/p/3.csv", bad.encode())
+    no_amount = HEADER + ",".join(fields(AGENCYNBR="4", FISCAL_YEAR="2024", POSTED_TOTAL_AMT="N/A")) + "\n"
+    write(root, "raw/p/4.csv", no_amount.encode())
     inferred = dict(ledger_csv.read_csv_inferred(spark, f"{root}/raw/p/1.csv").dtypes)
     assert inferred["AGENCYNBR"] == "int" and inferred["POSTED_TOTAL_AMT"] == "double" and inferred["AGENCYNAME"] == "string"
     loaded = exploratory.exploratory_load(spark, root, "explore_test", str(tmp_path / "table"))
     assert sorted(r.AGENCYNBR for r in loaded.rows.collect()) == [1, 2]
-    assert [tuple(r) for r in loaded.failed.collect()] == [("raw/p/3.csv", "conversion")]
+    assert [tuple(r) for r in loaded.failed.collect()] == [("raw/p/3.csv", "conversion"), ("raw/p/4.csv", "conversion")]
     created = exploratory.create_table_like(spark, root, "explore_like", str(tmp_path / "like"))
     assert created.count() == 0 and dict(created.dtypes)["FISCAL_YEAR"] == "int"
 
@@ -125,7 +127,7 @@ def test_copies_stay_in_their_folder_and_leave_no_parts(spark, tmp_path):
     for name, url in (("../../esc.csv", __file__), ("gone.csv", str(tmp_path / "none"))):
         resources = spark.createDataFrame([("r", "pkg", name, f"file://{url}")], rows)
         with pytest.raises(Exception):
-            files.land_files(resources, str(tmp_path / "land")).collect()
+            files.land_files(resources, str(tmp_path / "land"), storage_urls=True).collect()
     assert not [p for p in tmp_path.rglob("*") if p.is_file()]
 
 
@@ -134,3 +136,12 @@ def test_stored_csv_results_come_back_exactly(spark, tmp_path):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     stored = serve.store_result(spark, df, str(tmp_path / "out"), "csv")
     assert {r.i: r.v for r in stored.collect()} == dict(enumerate(values))
+
+
+def test_listed_urls_must_be_web_addresses(spark, tmp_path):
+    resources = spark.createDataFrame(
+        [("r", "pkg", "a.csv", f"file://{__file__}")], "resource_id string, package_name string, name string, url string"
+    )
+    row = files.try_landing(resources, str(tmp_path)).first()
+    assert "not a web address" in row.error and row.sha256 is None and row.bytes is None
+    assert not list(tmp_path.rglob("*.csv"))

@@ -3,6 +3,7 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.spend import running_totals_by_agency
@@ -54,6 +55,24 @@ def test_listing_change_stream_is_independent_of_arrival_order(spark, tmp_path):
         (1, 1, 0, 0), (2, 1, 0, 0), (3, 1, 1, 1), (4, 1, 0, 0), (5, 1, 0, 0)}
 
 
+def as_listed(resources):
+    return resources.withColumn("fetch_url", resources.url)
+
+
+def test_failed_download_keeps_the_others_and_is_tried_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"a")
+    resources = [{"resource_id": r, "package_id": "pid", "name": f"{r}.csv", "url": f"{tmp_path}/{r}.csv", "last_modified": "1"} for r in "ab"]
+    polls = spark.createDataFrame([("pkg", dt.datetime(2024, 1, 1), 200, json.dumps({"result": {"id": "pid", "resources": resources}}))], POLL_SCHEMA)
+    state_root, landing = str(tmp_path / "state"), str(tmp_path / "landing")
+    with pytest.raises(ingest.DownloadsFailed, match="1 downloads failed: b"):
+        ingest.run_ingest(spark, polls, state_root, landing, as_listed)
+    assert [r.resource_id for r in ingest.load_state(spark, state_root).collect()] == ["a"]
+    (tmp_path / "b.csv").write_bytes(b"b")
+    retry = ingest.run_ingest(spark, polls, state_root, landing, as_listed)
+    assert [r.resource_id for r in retry.landed.collect()] == ["b"]
+    assert {r.resource_id for r in ingest.load_state(spark, state_root).collect()} == {"a", "b"}
+
+
 def test_ingest_lands_changed_files_then_writes_a_new_state_snapshot(spark, tmp_path):
     portal = tmp_path / "portal"
     portal.mkdir()
@@ -65,7 +84,7 @@ def test_ingest_lands_changed_files_then_writes_a_new_state_snapshot(spark, tmp_
     state_root, landing = str(tmp_path / "state"), str(tmp_path / "landing")
     first_state = spark.createDataFrame([("a", "pid", "a.csv", "u", "CSV", 1, "1", "t0"), ("z", "pid", "z.csv", "u", "CSV", 1, "1", "t0")], STATE_SCHEMA)
     first = snapshot.write_snapshot(first_state, state_root)
-    run = ingest.run_ingest(spark, polls, state_root, landing)
+    run = ingest.run_ingest(spark, polls, state_root, landing, as_listed)
     assert {r.resource_id: r.status for r in run.classified.collect()} == {"a": "updated", "b": "new"}
     assert (tmp_path / "landing/raw/pkg/b.csv").read_bytes() == b"b.csv"
     assert run.state_path != first and snapshot.latest_version(spark, state_root) == run.state_path
@@ -74,7 +93,7 @@ def test_ingest_lands_changed_files_then_writes_a_new_state_snapshot(spark, tmp_
     assert items["b"].retrieved_at.endswith("+00:00")
     whole = {r.resource_id: r for r in ingest.load_state(spark, state_root, whole=True).collect()}
     assert whole["b"].listed["position"] is None and "mimetype" in whole["b"].listed and whole["z"].listed is None
-    rerun = ingest.run_ingest(spark, polls, state_root, landing)
+    rerun = ingest.run_ingest(spark, polls, state_root, landing, as_listed)
     assert {r.status for r in rerun.classified.collect()} == {"unchanged"} and rerun.state_path is None
     assert [tuple(r) for r in rerun.summary.collect()] == [("pkg", 0, 0, 2, 2)]
 
