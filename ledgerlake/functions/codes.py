@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space allowed around a year or period.
-_EDGE_SPACE = r"[ \t\n\r\f\u000B]*"
-_PLAIN_INT = r"\A" + _EDGE_SPACE + r"[+-]?[0-9]+" + _EDGE_SPACE + r"\z"
+# ASCII white space and control characters, allowed around a year or period.
+_EDGE_SPACE = r"[\x00-\x20\x7F]*"
+_PLAIN_INT = r"\A" + _EDGE_SPACE + r"([+-]?[0-9]+)" + _EDGE_SPACE + r"\z"
 
 
 def clean_int(col: Column | str) -> Column:
@@ -15,12 +15,12 @@ def clean_int(col: Column | str) -> Column:
 
     A trailing '.' followed by one or more zeros at the very end is removed
     ('2023.0' and '2023.00' become 2023); the rest must be a base-10 integer,
-    optionally signed and surrounded by spaces, that fits 32 bits.  Anything
+    optionally signed and surrounded by ASCII white space or control characters, that fits 32 bits.  Anything
     else (fractions, letters, empty text, overflow, null) gives null.
     """
     c = F.col(col) if isinstance(col, str) else col
     stripped = F.regexp_replace(c, r"\.0+\z", "")
-    return F.when(stripped.rlike(_PLAIN_INT), stripped.try_cast("int"))
+    return F.regexp_extract(stripped, _PLAIN_INT, 1).try_cast("int")
 
 
 def extract_quarter(path: Column | str) -> Column:

@@ -308,7 +308,7 @@ def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Unicode white space in RE2: \s covers tab, line feed, form feed, carriage
 # return and space; \pZ the space separators; plus vertical tab and NEL.
 _WS = r"[\s\pZ\x{0B}\x{85}]"
-_EDGE = r"[ \t\n\r\f\v]"
+_EDGE = r"[\x00-\x20\x7F]"
 
 
 def _blank(c: str) -> str:
@@ -321,10 +321,7 @@ def _nulled(c: str) -> str:
 
 def _clean_int(c: str) -> str:
     stripped = f"regexp_replace({c}, '\\.0+$', '')"
-    return (
-        f"CASE WHEN regexp_full_match({stripped}, '{_EDGE}*[+-]?[0-9]+{_EDGE}*') "
-        f"THEN TRY_CAST(trim({stripped}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS INTEGER) END"
-    )
+    return f"TRY_CAST(regexp_extract({stripped}, '\\A{_EDGE}*([+-]?[0-9]+){_EDGE}*\\z', 1) AS INTEGER)"
 
 
 def _money(c: str) -> str:

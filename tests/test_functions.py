@@ -21,8 +21,8 @@ def one_column(spark, values, expr, kind="string"):
 
 def test_clean_int_follows_the_year_rule(spark):
     values = ["2023", "2023.0", "2023.00", "2023.5", "abc", "", None, "99999999999", "2019", " 2024 ",
-              "+7", "-3", "FY24", "2024.", "2024.0 ", "1_000", "007"]
-    expected = [2023, 2023, 2023, None, None, None, None, None, 2019, 2024, 7, -3, None, None, None, None, 7]
+              "+7", "-3", "FY24", "2024.", "2024.0 ", "1_000", "007", "\x01 2024\x1f\x7f", "\u00a02024"]
+    expected = [2023, 2023, 2023, None, None, None, None, None, 2019, 2024, 7, -3, None, None, None, None, 7, 2024, None]
     assert one_column(spark, values, clean_int) == expected
 
 
