@@ -13,7 +13,7 @@ can lie there.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.arrow import list_array, replace_column, ship_code, slices_by_bytes
 from ledgerlake.llm.fm_index import FMIndex
 from ledgerlake.llm.words import Words, words_of
+from ledgerlake.session import numbered
 
 #: Bytes of benchmark text that go to every task at once.
 BLOCK_BYTES = 16_000_000
@@ -148,25 +149,42 @@ def _passages_in(batches: Iterable[pa.RecordBatch], id_col: str, text_col: str,
         )
 
 
+def _cut(column: pa.Array, words: Words, spans: Iterable[tuple[int, int, int]]) -> pa.Array:
+    """The texts without the spans (text, first word, end word), given in order."""
+    changed: dict[int, list[bytes]] = {}
+    reached: dict[int, int] = {}
+    base = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))])
+    for text, first, end in spans:
+        whole = column[int(text)].as_py().encode()
+        kept = changed.setdefault(text, [])
+        kept.append(whole[reached.get(text, 0) : int(words.start[first] - base[text])])
+        reached[text] = int(words.end[end - 1] - base[text])
+    texts = column.to_pylist()
+    for text, kept in changed.items():
+        texts[text] = b"".join([*kept, texts[text].encode()[reached[text] :]]).decode()
+    return pa.array(texts, column.type)
+
+
 def _without_passages(batches: Iterable[pa.RecordBatch], text_col: str, block) -> Iterator[pa.RecordBatch]:
     phrases: Phrases = block.value
     for batch in slices_by_bytes(batches, text_col):
-        words = words_of(batch.column(text_col))
+        column = batch.column(text_col)
+        words = words_of(column)
         found, phrase = _occurrences(words, phrases)
         if len(found):
-            column = batch.column(text_col)
-            changed: dict[int, list[bytes]] = {}
-            reached: dict[int, int] = {}
-            base = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))])
-            for text, first, end in zip(*_spans(words, found, phrases.lengths[phrase])):
-                whole = column[int(text)].as_py().encode()
-                kept = changed.setdefault(text, [])
-                kept.append(whole[reached.get(text, 0) : int(words.start[first] - base[text])])
-                reached[text] = int(words.end[end - 1] - base[text])
-            texts = column.to_pylist()
-            for text, kept in changed.items():
-                texts[text] = b"".join([*kept, texts[text].encode()[reached[text] :]]).decode()
-            batch = replace_column(batch, text_col, pa.array(texts, column.type))
+            spans = zip(*_spans(words, found, phrases.lengths[phrase]))
+            batch = replace_column(batch, text_col, _cut(column, words, spans))
+        yield batch
+
+
+def _without_spans(batches: Iterable[pa.RecordBatch], text_col: str, spans_col: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in slices_by_bytes(batches, text_col):
+        column, lists = batch.column(text_col), batch.column(spans_col).to_pylist()
+        batch = batch.select(columns)
+        if any(lists):
+            words = words_of(column)
+            spans = ((i, words.first[i] + s["first_word"], words.first[i] + s["end_word"]) for i, own in enumerate(lists) for s in own)
+            batch = replace_column(batch, text_col, _cut(column, words, spans))
         yield batch
 
 
@@ -182,38 +200,15 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int) ->
         yield benchmark.sparkSession.sparkContext.broadcast(phrases)
 
 
-def find_passages(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    item_col: str = "item_id",
-    item_text_col: str = "text",
-    window: int = 10,
-) -> DataFrame:
-    """Where benchmark passages occur in each document.
+def _passages(texts: DataFrame, key_col: str, text_col: str, block) -> DataFrame:
+    """The passages of one block in each text."""
+    key_type = texts.schema[key_col].dataType.simpleString()
+    return texts.mapInArrow(partial(_passages_in, id_col=key_col, text_col=text_col, block=block), f"`{key_col}` {key_type}, {PASSAGES}")
 
-    One row per document: its id, ``n_words``, ``spans`` (merged word ranges
-    that lie inside any phrase) and ``item_ids`` (items with a phrase there, as
-    text, in order).  A phrase is ``window`` consecutive words of an item, or
-    all words of a shorter one.  A null or wordless text has no words and no
-    spans; an item without words or id never occurs; an empty benchmark gives
-    empty lists.  Repeated documents and items each keep their own entry.
-    """
-    ship_code(documents.sparkSession)
-    texts = documents.select(id_col, text_col)
-    id_type = texts.schema[id_col].dataType.simpleString()
-    found = [
-        texts.mapInArrow(
-            partial(_passages_in, id_col=id_col, text_col=text_col, block=block), f"`{id_col}` {id_type}, {PASSAGES}"
-        )
-        for block in _blocks(benchmark, item_col, item_text_col, window)
-    ]
-    if len(found) == 1:
-        return found[0].withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
-    rows = found[0]
-    for more in found[1:]:
-        rows = rows.unionByName(more)
+
+def _passages_of_all(texts: DataFrame, key_col: str, text_col: str, blocks: list) -> DataFrame:
+    """The passages of all blocks in each text; no two texts may share a key."""
+    rows = reduce(DataFrame.unionByName, [_passages(texts.select(key_col, text_col), key_col, text_col, block) for block in blocks])
     # Ranges of several blocks can overlap: merge them in order.
     merged = F.aggregate(
         F.array_sort(F.flatten(F.collect_list("spans"))),
@@ -231,13 +226,41 @@ def find_passages(
             ),
         ).otherwise(F.concat(done, F.array(span))),
     )
-    return rows.groupBy(id_col).agg(
+    return rows.groupBy(key_col).agg(
         F.max("n_words").alias("n_words"),
         merged.alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )
 
 
+def find_passages(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    window: int = 10,
+) -> DataFrame:
+    """Where benchmark passages occur in each document.
+
+    One row per document: its id, ``n_words``, ``spans`` (merged word ranges
+    that lie inside any phrase) and ``item_ids`` (items with a phrase there, as
+    text, in order).  A phrase is ``window`` consecutive words of an item, or
+    all words of a shorter one.  A null or wordless text has no words and no
+    spans; an item without words or id never occurs; an empty benchmark gives
+    empty lists.  Repeated documents and items each keep their own entry.
+    """
+    ship_code(documents.sparkSession)
+    texts = documents.select(id_col, text_col)
+    blocks = list(_blocks(benchmark, item_col, item_text_col, window))
+    if len(blocks) == 1:
+        return _passages(texts, id_col, text_col, blocks[0]).withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
+    texts, row = numbered(texts)
+    texts = texts.select(F.struct(F.col(row).alias("row"), F.col(id_col).alias("id")).alias("key"), F.col(text_col).alias("text"))
+    return _passages_of_all(texts, "key", "text", blocks).select(F.col("key.id").alias(id_col), "n_words", "spans", "item_ids")
+
+
 def cut_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -252,9 +275,15 @@ def cut_passages(
     text that is nothing but a passage keeps what stands around its words.
     """
     ship_code(documents.sparkSession)
-    for block in _blocks(benchmark, item_col, item_text_col, window):
-        documents = documents.mapInArrow(partial(_without_passages, text_col=text_col, block=block), documents.schema)
-    return documents
+    blocks = list(_blocks(benchmark, item_col, item_text_col, window))
+    if len(blocks) == 1:
+        return documents.mapInArrow(partial(_without_passages, text_col=text_col, block=blocks[0]), documents.schema)
+    # Cut only once all blocks' passages are known: a cut hides and creates others.
+    rows, row = numbered(documents)
+    spans = f"{row}_spans"
+    found = _passages_of_all(rows, row, text_col, blocks).select(row, F.col("spans").alias(spans))
+    cut = partial(_without_spans, text_col=text_col, spans_col=spans, columns=documents.columns)
+    return rows.join(found, row).mapInArrow(cut, documents.schema)
 
 
 def benchmark_overlap(spark, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # SQL settings the jobs rely on.  Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time; skew-join splitting protects the
@@ -89,6 +90,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` stored with a number of its own for every row, and the name of that
+    column, which holds all others' names and so is new."""
+    name = "_".join(["row", *df.columns])
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
 def local_path(uri: str) -> str:
     """Path part of a ``file:`` URI, or the argument when it has no scheme."""
     if uri.startswith("file://"):

@@ -62,8 +62,10 @@ def test_passages_match_a_plain_search(tables, monkeypatch, block_bytes):
     assert got == plain_search(documents, items)
 
 
-def test_cut_texts_hold_no_passage_and_clean_ones_stay(tables):
+@pytest.mark.parametrize("block_bytes", [10**9, 200])
+def test_cut_texts_hold_no_passage_and_clean_ones_stay(tables, monkeypatch, block_bytes):
     documents, items, docs, benchmark = tables
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
     wide = docs.selectExpr("doc_id", "text", "1 AS spans", "'x' AS item_ids")
     cut = decontaminate.cut_passages(wide, benchmark)
     assert cut.schema == wide.schema
@@ -78,6 +80,15 @@ def test_cut_texts_hold_no_passage_and_clean_ones_stay(tables):
     assert texts[203] == "x  x"
 
 
+@pytest.mark.parametrize("block_bytes", [10**9, 200])
+def test_rows_that_repeat_an_id_stay_apart(tables, monkeypatch, block_bytes):
+    _, items, docs, benchmark = tables
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+    same = docs.where("doc_id IN (202, 203, 206)").selectExpr("1 AS doc_id", "text")
+    found = decontaminate.find_passages(same, benchmark).collect()
+    assert sorted(r.n_words for r in found) == sorted([0, 5, len(words(items[1][1]))])
+
+
 def test_empty_tables(tables):
     _, _, docs, benchmark = tables
     assert decontaminate.find_passages(docs.limit(0), benchmark).count() == 0
