@@ -4,8 +4,11 @@ A surrogate comes from the entity itself by a keyed permutation of all texts of
 its format: digits stay digits, letters stay letters of their case and script,
 separators stay in place.  So one entity has the same surrogate everywhere, two
 entities never share one, and neither needs a table of entities or a shuffle.
-Only given names come from short lists by gender and script: people who share a
-surname can end up with one name, which ``colliding_surrogates`` finds.
+Given names come from short lists by gender and script.  So that people who share
+a surname stay apart, the permuted given name becomes a second surname.
+
+A surrogate can still equal another entity of the table, more likely the more
+entities there are; ``colliding_surrogates`` finds these.
 
 Everything is a column expression, evaluated where the text is.
 """
@@ -110,7 +113,9 @@ def surrogate(entity: Column, key: str) -> Column:
         for (g, s), n in GIVEN_NAMES.items()
     ])
     surname = permuted(F.element_at(names, -1), key, _SYLLABLES)
-    person = F.concat(title, F.when(F.size(names) > 1, F.concat(given, F.lit(" "), surname)).otherwise(surname))
+    # Without hyphens of its own, so that it can be told from the first surname.
+    second = F.translate(permuted(names[0], key, _SYLLABLES), "-", "'")
+    person = F.concat(title, F.when(F.size(names) > 1, F.concat(given, F.lit(" "), surname, F.lit("-"), second)).otherwise(surname))
 
     made = {
         "email": email,
