@@ -38,7 +38,7 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 #: Every entity holds one of these; most texts hold none, which is quick to see.
-HINT = rf"[\d@=]|(?<!\p{{L}}){_TITLE}\p{{Lu}}"
+HINT = rf"[\d@=]|AKIA|(?<!\p{{L}}){_TITLE}\p{{Lu}}"
 
 _DIGITS, _HEX = ["0123456789"], ["0123456789abcdef", "0123456789ABCDEF"]
 _LETTERS = [
