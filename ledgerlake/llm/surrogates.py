@@ -23,6 +23,13 @@ _MALE = ["Mr", "Herr", "Sr", "M", "Monsieur", "Señor", "г-н", "господи
 _FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Sra", "Mme", "Madame", "Señora", "г-жа", "госпожа"]
 _TITLE = rf"(?:{'|'.join(sorted(_MALE + _FEMALE, key=len, reverse=True))})\.? "
 _NAME = r"\p{Lu}[\p{L}'-]*\p{Ll}"
+#: Numbers of the +1 area have ten more digits, so what follows isn't theirs; others
+#: have 8 to 15 digits in any grouping; those without "+" are grouped as in the +1 area.
+_PHONES = [
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
+    r"\+\(?[1-9](?:[ .()-]{0,2}\d){7,14}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}",
+]
 #: What counts as personal data or a secret, by kind.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -30,7 +37,7 @@ PATTERNS = {
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "hex": r"\b(?=[a-fA-F]*+\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    "phone": rf"(?<![\p{{L}}\p{{N}}+])(?:{'|'.join(_PHONES)})(?!\d)",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "card": r"(?<![\p{N}-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{N}-])",
     "ssn": r"(?<![\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
