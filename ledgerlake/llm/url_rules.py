@@ -4,9 +4,9 @@ A list of curated rules decides the URLs that they cover.  Those decisions are
 labels: FP-growth finds combinations of URL tokens that come with one verdict,
 and the confident ones decide the URLs that no curated rule covers.
 
-A URL has at most one token of each kind, so the number of mined rules is
-bounded by the kinds and the least support, however many URLs there are.  The
-rules therefore fit in one index from token to rules, which every task reads.
+Only tokens and combinations that reach the least support, a share of all URLs,
+make rules, so their number doesn't grow with the number of URLs.  The rules
+therefore fit in one index from token to rules, which every task reads.
 """
 
 from __future__ import annotations
@@ -64,21 +64,18 @@ def covering_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """At most one token of each kind: top-level and registered domain, first
-    label of a longer host, first folder, file ending, first query key, fragment."""
+    """The distinct tokens of a URL: its host and each domain above it, every
+    folder, the file ending, every query key, and whether it has a fragment."""
     host, path = host_of(url), path_of(url)
-    part = lambda kind, value: F.when(value != "", F.concat(F.lit(kind + "="), value))
-    return F.array_compact(
-        F.array(
-            part("top", F.regexp_extract(host, r"([^.]+)$", 1)),
-            part("domain", F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1)),
-            part("label", F.regexp_extract(host, r"^([^.]+)\.[^.]+\.[^.]+", 1)),
-            part("folder", F.regexp_extract(path, r"^/([^/]+)/", 1)),
-            part("ending", F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1)),
-            part("key", F.regexp_extract(after_scheme(url), r"\?([^=&#]+)", 1)),
-            F.when(F.instr(url, "#") > 0, F.lit("fragment")),
-        )
-    )
+    labels, parts = F.split(host, r"\."), F.split(path, "/")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    query = F.regexp_extract(after_scheme(url), r"^[^?#]*\?([^#]*)", 1)
+    keys = F.transform(F.split(query, "&"), lambda pair: F.substring_index(pair, "=", 1))
+    ending = F.array(F.regexp_extract(path, r"\.([A-Za-z0-9]+)$", 1))
+    named = lambda kind, values: F.transform(F.filter(values, lambda v: v != ""), lambda v: F.concat(F.lit(kind + "="), v))
+    folders = F.slice(parts, F.lit(1), F.size(parts) - 1)
+    fragment = F.array_compact(F.array(F.when(F.instr(url, "#") > 0, F.lit("fragment"))))
+    return F.array_distinct(F.concat(named("host", domains), named("folder", folders), named("ending", ending), named("key", keys), fragment))
 
 
 def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
@@ -95,8 +92,8 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
         "confidence",
         "support",
     )
-    shorter = rules.select(
-        F.explode("tokens").alias("token"), F.col("tokens").alias("fewer"), F.col("verdict").alias("same"), F.col("confidence").alias("as_sure")
+    shorter = rules.select(  # Its first token is one of the longer rule's, too.
+        F.col("tokens")[0].alias("token"), F.col("tokens").alias("fewer"), F.col("verdict").alias("same"), F.col("confidence").alias("as_sure")
     )
     longer = rules.withColumn("token", F.explode("tokens"))
     implied = (

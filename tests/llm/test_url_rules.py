@@ -35,6 +35,25 @@ def test_parts_and_curated_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), url_rules.CURATED).count() == 0
 
 
+def test_every_domain_folder_and_query_key_is_a_token(spark):
+    urls = ["http://blog.Site.example.com/en/old/en/7.html?page=2&ref=x&page=3#top?no=1", "http://a.org/x", None]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert [sorted(r[0]) for r in pages.select(url_rules.url_tokens(pages.url)).collect()] == [
+        ["ending=html", "folder=en", "folder=old", "fragment", "host=blog.site.example.com", "host=com", "host=example.com", "host=site.example.com", "key=page", "key=ref"],
+        ["host=a.org", "host=org"],
+        [],
+    ]
+
+
+def test_a_site_inside_a_shared_domain_gets_its_own_rule(spark):
+    """Addresses and verdicts made up for this test."""
+    sites = {"good": "allow", "bad": "block"}
+    rows = [(f"http://blog.{site}.example.com/en/{i}", verdict) for i in range(20) for site, verdict in sites.items()]
+    index = url_rules.rule_index(url_rules.mine_rules(spark.createDataFrame(rows, "url string, verdict string"), 0.05, 0.8))
+    pages = spark.createDataFrame([(f"http://www.{site}.example.com/fr/",) for site in sites], "url string").withColumn("index", index)
+    assert [r[0] for r in pages.select(url_rules.mined_verdict(url_rules.url_tokens(pages.url), pages.index)).collect()] == ["allow", "block"]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Addresses and verdicts made up for this test."""
