@@ -48,14 +48,15 @@ class Phrases(NamedTuple):
 
 
 def phrases_of(item_ids: list, texts: list[str | None], window: int) -> Phrases:
-    """All windows of ``window`` words; a shorter text is one phrase."""
+    """All windows of ``window`` words; a shorter text is one phrase.  Phrases
+    of an item without an id count, but name no item."""
     words = words_of(pa.array(texts, pa.string()))
     vocabulary, numbers = np.unique(words.hashes, return_inverse=True)
     rows: dict[tuple, set[int]] = {}
     for item, (first, end) in enumerate(zip(words.first[:-1], words.first[1:])):
         own = (numbers[first:end] + 1).tolist()
         for at in range(max(1, len(own) - window + 1) if own else 0):
-            rows.setdefault(tuple(own[at : at + window]), set()).add(item)
+            rows.setdefault(tuple(own[at : at + window]), set()).update([] if item_ids[item] is None else [item])
     filled = np.zeros((len(rows), window), np.int64)
     for i, phrase in enumerate(rows):
         filled[i, : len(phrase)] = phrase
@@ -195,7 +196,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, window: int) ->
     count = -(-size // BLOCK_BYTES) or 1
     for block in range(count):
         part = items if count == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == block)
-        rows = part.where("item IS NOT NULL").collect()
+        rows = part.collect()
         phrases = phrases_of([r.item for r in rows], [r.text for r in rows], window)
         yield benchmark.sparkSession.sparkContext.broadcast(phrases)
 
@@ -248,8 +249,8 @@ def find_passages(
     that lie inside any phrase) and ``item_ids`` (items with a phrase there, as
     text, in order).  A phrase is ``window`` consecutive words of an item, or
     all words of a shorter one.  A null or wordless text has no words and no
-    spans; an item without words or id never occurs; an empty benchmark gives
-    empty lists.  Repeated documents and items each keep their own entry.
+    spans; an item without words never occurs, one without an id has spans but no
+    entry in ``item_ids``; an empty benchmark gives empty lists.  Repeated documents and items each keep their own entry.
     """
     ship_code(documents.sparkSession)
     texts = documents.select(id_col, text_col)

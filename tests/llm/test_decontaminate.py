@@ -89,6 +89,14 @@ def test_rows_that_repeat_an_id_stay_apart(tables, monkeypatch, block_bytes):
     assert sorted(r.n_words for r in found) == sorted([0, 5, len(words(items[1][1]))])
 
 
+def test_items_without_an_id_are_found_and_cut(spark):
+    docs = spark.createDataFrame([(1, "x one two y"), (2, "x three four y")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "one two"), (None, "three four"), (7, "three four")], "item_id long, text string")
+    found = {r.doc_id: (len(r.spans), r.item_ids) for r in decontaminate.find_passages(docs, benchmark).collect()}
+    assert found == {1: (1, []), 2: (1, ["7"])}
+    assert {r.text for r in decontaminate.cut_passages(docs, benchmark).collect()} == {"x  y"}
+
+
 def test_empty_tables(tables):
     _, _, docs, benchmark = tables
     assert decontaminate.find_passages(docs.limit(0), benchmark).count() == 0
