@@ -80,6 +80,15 @@ def test_cut_texts_hold_no_passage_and_clean_ones_stay(tables, monkeypatch, bloc
     assert texts[203] == "x  x"
 
 
+@pytest.mark.parametrize("block_bytes", [10**9, 40])
+def test_items_that_share_a_context_are_cut_whole(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+    context = " ".join(f"c{i}" for i in range(12))
+    items = spark.createDataFrame([(i, f"{context} who{i} did what{i}") for i in range(2)], "item_id long, text string")
+    docs = items.selectExpr("item_id AS doc_id", "concat('x ', text, ' y') AS text")
+    assert [r.text for r in decontaminate.cut_passages(docs, items.repartition(1)).collect()] == ["x  y"] * 2
+
+
 @pytest.mark.parametrize("block_bytes", [10**9, 200])
 def test_rows_that_repeat_an_id_stay_apart(tables, monkeypatch, block_bytes):
     _, items, docs, benchmark = tables
