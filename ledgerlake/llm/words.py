@@ -52,11 +52,12 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-def words_of(column: pa.Array) -> Words:
-    """The words of each text in ``column``; a null text has none."""
+def words_of(column: pa.Array, in_word: np.ndarray = _IS_WORD) -> Words:
+    """The words of each text in ``column``; a null text has none.  ``in_word``
+    tells for each of the 256 byte values whether words hold it."""
     data, offsets = utf8_bytes(column)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = in_word[data]
     new_text = np.zeros(len(data) + 1, bool)
     new_text[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | new_text[:-1]))
