@@ -7,6 +7,7 @@ from ledgerlake.functions.codes import (
     extract_quarter,
     file_year,
     quarter_in_name,
+    utc_month,
     utc_month_start,
 )
 from ledgerlake.functions.money import money, money_sum

@@ -57,16 +57,20 @@ def converts_like_python_int(col: Column | str) -> Column:
     return F.coalesce(c.rlike(_PYTHON_INT), F.lit(False))
 
 
-def utc_month_start(ts: Column | str) -> Column:
-    """First instant (UTC) of the calendar month, in UTC, holding ``ts``.
+def utc_month(ts: Column | str) -> Column:
+    """First day of the calendar month, in UTC, holding ``ts``.
 
     Computed from epoch micros and day numbers, so the session time zone
     does not move month boundaries.
     """
     t = F.col(ts) if isinstance(ts, str) else ts
     day = F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
-    month = F.trunc(day, "month")
-    return F.timestamp_seconds(F.unix_date(month).cast("bigint") * F.lit(86_400))
+    return F.trunc(day, "month")
+
+
+def utc_month_start(ts: Column | str) -> Column:
+    """First instant (UTC) of the calendar month, in UTC, holding ``ts``."""
+    return F.timestamp_seconds(F.unix_date(utc_month(ts)).cast("bigint") * F.lit(86_400))
 
 
 # A quarter named in a file name in any common spelling: QTR2, qtr2, QTR 2,

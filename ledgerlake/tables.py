@@ -9,6 +9,7 @@ EXTRACT_LINES = "extract_lines"
 PORTAL_LISTINGS = "portal_listings"
 INGEST_STATE = "ingest_state"
 RAW_OBJECTS = "raw_objects"
+PORTAL_FILES = "portal_files"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
