@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import file_year, money, money_sum
@@ -176,3 +176,26 @@ def budget_execution(silver: DataFrame) -> DataFrame:
     )
     remaining = (F.col("budget_amt") - F.col("actual_amt") - F.col("encumbered_amt")).cast(MONEY)
     return totals.select(YEAR, "AGENCYNBR", "budget_amt", "actual_amt", "encumbered_amt", remaining.alias("remaining_amt"), "overrun_period")
+
+
+def _median(values: Column, scale: str) -> Column:
+    """The exact median of an array of decimals."""
+    ordered, size = F.array_sort(values), F.size(values)
+    middle = lambda i: F.element_at(ordered, F.floor(i).cast("int"))
+    return ((middle((size + 1) / 2) + middle(size / 2 + 1)) / 2).cast(scale)
+
+
+def unusual_spending_periods(silver: DataFrame, times: int = 10) -> DataFrame:
+    """Regular periods whose total differs from the median of the agency's totals
+    by more than ``times`` the median of such differences.
+
+    An agency has one total for each year and period, so its totals fit one row.
+    """
+    actual = _with_year(silver).where((F.col("LEDGER") == "ACTUALS") & F.col("AGENCYNBR").isNotNull() & F.col(PERIOD).between(1, 12))
+    totals = actual.where(money(AMOUNT).isNotNull()).groupBy("AGENCYNBR", YEAR, PERIOD).agg(money_sum(AMOUNT).alias("total_amt"))
+    agencies = totals.groupBy("AGENCYNBR").agg(F.collect_list(F.struct(YEAR, PERIOD, "total_amt")).alias("periods"))
+    usual = agencies.withColumn("usual_amt", _median(F.col("periods.total_amt"), "decimal(20,3)"))
+    apart = F.transform("periods.total_amt", lambda total: F.abs(total - F.col("usual_amt")))
+    periods = usual.select("AGENCYNBR", "usual_amt", _median(apart, "decimal(21,4)").alias("spread_amt"), F.inline("periods"))
+    unusual = periods.where(F.abs(F.col("total_amt") - F.col("usual_amt")) > F.col("spread_amt") * times)
+    return unusual.select("AGENCYNBR", YEAR, PERIOD, "total_amt", "usual_amt", "spread_amt")

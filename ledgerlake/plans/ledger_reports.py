@@ -227,6 +227,11 @@ def agency_spend_year_over_year(spark: SparkSession, tables_dir: str) -> DataFra
     return spend.agency_spend_year_over_year(_silver(spark, tables_dir))
 
 
+def unusual_spending_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which an agency's spending is far from its usual level."""
+    return spend.unusual_spending_periods(_silver(spark, tables_dir))
+
+
 def late_posting_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows posted to a year earlier than their file's, per file."""
     return spend.late_posting_summary(_silver(spark, tables_dir))
@@ -333,7 +338,8 @@ def money_sum_sql(c: str) -> str:
     return f"CAST(sum({_money(c)}) AS DECIMAL(18,2))"
 
 
-def _form(c: str) -> str:
+def name_form_sql(c: str) -> str:
+    """DuckDB text of a name without spare white space and final periods."""
     trimmed = f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
     collapsed = f"regexp_replace({trimmed}, '{_WS}+', ' ', 'g')"
     return f"regexp_replace({collapsed}, '\\.+$', '')"
@@ -476,7 +482,7 @@ PREVIEW_ROWS_SQL = (
 
 _STANDARD = f"""
 pairs AS (SELECT AGENCYNBR, AGENCYNAME, count(*) AS row_count FROM ledger_rows WHERE AGENCYNBR IS NOT NULL GROUP BY ALL),
-forms AS (SELECT AGENCYNBR, {_form('AGENCYNAME')} AS form, row_count FROM pairs),
+forms AS (SELECT AGENCYNBR, {name_form_sql('AGENCYNAME')} AS form, row_count FROM pairs),
 form_rows AS (SELECT AGENCYNBR, form, sum(row_count) AS n FROM forms WHERE form IS NOT NULL AND form <> '' GROUP BY ALL),
 standard AS (SELECT AGENCYNBR, form AS standard_name FROM
   (SELECT *, row_number() OVER (PARTITION BY AGENCYNBR ORDER BY n DESC, form ASC) AS rn FROM form_rows) WHERE rn = 1)
@@ -614,3 +620,18 @@ FROM k GROUP BY source_file, q
 def agency_code_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agency codes whose standard name changes between fiscal years."""
     return names.name_changes_by_year(_ledger(spark, tables_dir))
+
+UNUSUAL_SPENDING_PERIODS_SQL = f"""
+WITH {SILVER_VIEW_SQL},
+totals AS (SELECT AGENCYNBR, FISCAL_YEAR, ACCOUNTING_PERIOD, {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt FROM silver
+           WHERE LEDGER = 'ACTUALS' AND AGENCYNBR IS NOT NULL AND FISCAL_YEAR IS NOT NULL AND POSTED_TOTAL_AMT IS NOT NULL
+             AND ACCOUNTING_PERIOD BETWEEN 1 AND 12 GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY AGENCYNBR ORDER BY total_amt) AS i, count(*) OVER (PARTITION BY AGENCYNBR) AS n FROM totals),
+usual AS (SELECT AGENCYNBR, CAST(sum(total_amt) * CASE WHEN n % 2 = 0 THEN 0.500 ELSE 1.000 END AS DECIMAL(20, 3)) AS usual_amt
+          FROM placed WHERE i IN ((n + 1) // 2, n // 2 + 1) GROUP BY AGENCYNBR, n),
+apart AS (SELECT *, row_number() OVER (PARTITION BY AGENCYNBR ORDER BY abs(total_amt - usual_amt)) AS j FROM placed JOIN usual USING (AGENCYNBR)),
+spread AS (SELECT AGENCYNBR, CAST(sum(abs(total_amt - usual_amt)) * CASE WHEN n % 2 = 0 THEN 0.5 ELSE 1.0 END AS DECIMAL(21, 4)) AS spread_amt
+           FROM apart WHERE j IN ((n + 1) // 2, n // 2 + 1) GROUP BY AGENCYNBR, n)
+SELECT AGENCYNBR, FISCAL_YEAR, ACCOUNTING_PERIOD, total_amt, usual_amt, spread_amt FROM apart JOIN spread USING (AGENCYNBR)
+WHERE abs(total_amt - usual_amt) > 10 * spread_amt
+"""

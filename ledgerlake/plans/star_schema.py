@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.operators import codes
 from ledgerlake.operators.clean import raw_to_silver
-from ledgerlake.plans.ledger_reports import SILVER_VIEW_SQL, name_form_sql
+from ledgerlake.plans.ledger_reports import SILVER_VIEW_SQL, money_sum_sql, name_form_sql
 from ledgerlake.schema import SILVER_COLUMNS
 from ledgerlake.session import stored, work_dir
 from ledgerlake.sinks.silver import silver_schema, write_partitioned
@@ -69,7 +69,7 @@ _LEVELS = [("year", []), ("agency", ["AGENCYNBR"]), ("department", ["AGENCYNBR",
 def _level(level: str, columns: list[str]) -> str:
     shown = ", ".join(c if c in columns else f"NULL AS {c}" for c in ("AGENCYNBR", "DEPTID", "ACCOUNT"))
     grouped = f"""SELECT FISCAL_YEAR, '{level}' AS level, {shown}, count(*) AS row_count,
-        CAST(sum(CAST(POSTED_TOTAL_AMT AS DECIMAL(38, 2))) AS DECIMAL(18, 2)) AS total_amt
+        {money_sum_sql('POSTED_TOTAL_AMT')} AS total_amt
         FROM silver WHERE FISCAL_YEAR BETWEEN 2020 AND 2050 AND LEDGER = 'ACTUALS' GROUP BY {', '.join(['FISCAL_YEAR', *columns])}"""
     if not columns:
         return f"SELECT FISCAL_YEAR, level, AGENCYNBR, DEPTID, ACCOUNT, NULL AS description, row_count, total_amt FROM ({grouped})"

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans import file_reports, ledger_reports, listing_reports, serve
+from ledgerlake.plans import file_reports, ledger_reports, listing_reports, serve, star_schema
 from tests import oracle
 
 LEDGER = [
@@ -16,7 +16,7 @@ LEDGER = [
     "preview_rows", "standardize_agency_names", "agency_dimension", "spend_by_standard_agency_year",
     "gold_spend_by_year_quarter_agency", "spend_by_fund_year", "spend_by_account_year", "top_agencies_by_spend",
     "agency_spend_year_over_year", "late_posting_summary", "period_coverage_gaps", "spend_by_period_cumulative",
-    "period_quarter_mismatch", "budget_execution",
+    "period_quarter_mismatch", "budget_execution", "unusual_spending_periods",
 ]
 LISTING = [
     "validate_listing_responses", "parse_resource_listing", "filter_csv_resources", "change_summary",
@@ -33,6 +33,8 @@ CASES = (
         ("landing_events", listing_reports.landing_events, listing_reports.LANDING_EVENTS_SQL),
         ("file_encoding_census", file_reports.file_encoding_census, file_reports.FILE_ENCODING_CENSUS_SQL),
         ("header_check_by_file", file_reports.header_check_by_file, file_reports.HEADER_CHECK_BY_FILE_SQL),
+        ("build_star_schema", star_schema.build_star_schema, star_schema.BUILD_STAR_SCHEMA_SQL),
+        ("spending_statement", star_schema.spending_statement, star_schema.SPENDING_STATEMENT_SQL),
         ("register_silver_table", serve.register_silver_table, serve.REGISTER_SILVER_TABLE_SQL),
         ("query_silver_by_year", serve.query_silver_by_year, serve.QUERY_SILVER_BY_YEAR_SQL),
         ("serve_spend_by_agency_quarter", serve.serve_spend_by_agency_quarter, serve.SERVE_SPEND_BY_AGENCY_QUARTER_SQL),

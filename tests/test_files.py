@@ -120,6 +120,8 @@ def test_any_file_name_is_listed_and_read(spark, tmp_path, name):
     assert [r.object_key for r in files.list_files(spark, str(tmp_path)).collect()] == [f"raw/pkg/{name}"]
     assert [r.object_key for r in encoding.read_mixed_encoding(spark, str(tmp_path)).rows.collect()] == [f"raw/pkg/{name}"]
     assert [len(r.line) for r in files.first_lines(spark, str(tmp_path)).collect()] == [len(long_header) + 1]
+    created = exploratory.create_table_like(spark, str(tmp_path), "explore_any_name", str(tmp_path / "like"))
+    assert len(created.columns) == len(LEDGER_COLUMNS)
 
 
 def test_copies_stay_in_their_folder_and_leave_no_parts(spark, tmp_path):

@@ -87,3 +87,13 @@ def test_long_chains_are_one_group(spark):
     pairs = [(code, f"D{i + side}") for i, code in enumerate(chain) for side in (0, 1)]
     links = spark.createDataFrame(pairs, "node string, hub string")
     assert {r.component for r in graph.connected_components(links).collect()} == {"000"}
+
+
+def test_a_sample_holds_the_rows_with_the_smallest_keys(spark):
+    rows = spark.range(30_000).select((F.col("id") % 20_000).alias("a"), F.lit(None).cast("string").alias("b"))
+    key = F.xxhash64(F.lit(9), "a", "b")
+    for n in (0, 1, 700, 29_999, 40_000):
+        expected = [r.a for r in rows.orderBy(key, "a").limit(n).collect()]
+        assert [r.a for r in sampling.sample_rows(rows, n, 9).collect()] == expected
+    same = spark.range(500).select(F.lit(1).alias("a"))
+    assert sampling.sample_rows(same, 20, 9).count() == 20
