@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.arrow import ship_code, slices_by_bytes, utf8_bytes
+from ledgerlake.llm.arrow import replace_column, ship_code, slices_by_bytes, utf8_bytes
 
 UNKNOWN = "und"
 _LOWER = np.arange(256, dtype=np.uint32)
@@ -94,13 +94,19 @@ def fit(texts: list[str], languages: list[str], landmarks_each: int = 40, ridge:
     return LanguageModel(names, sequences, landmarks, weights.astype(np.float32))
 
 
-def _judge(column: pa.Array, model: LanguageModel, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of the likeliest language of each text (-1: unknown), and score."""
+def _with_letter(column: pa.Array) -> np.ndarray:
+    """Which texts hold a letter."""
     data, offsets = utf8_bytes(column)
     letters = np.concatenate([[0], np.cumsum(_LETTER[data])])
     known = letters[offsets[1:]] > letters[offsets[:-1]]
     for i in np.flatnonzero(~known & (offsets[1:] > offsets[:-1])):
         known[i] = any(c.isalpha() for c in column[int(i)].as_py())
+    return known
+
+
+def _judge(column: pa.Array, model: LanguageModel, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the likeliest language of each text (-1: unknown), and score."""
+    known = _with_letter(column)
     if not model.languages:
         return np.full(len(column), -1), np.zeros(len(column))
     values = _presences(column, table, len(model.sequences)) @ model.landmarks.T @ model.weights
@@ -130,11 +136,19 @@ def _predicted(batches: Iterable[pa.RecordBatch], sent) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column(0), names, pa.array(score)], names=["id", "lang_pred", "score"])
 
 
-def _recognised(batches: Iterable[pa.RecordBatch], text_col: str, sent) -> Iterator[pa.RecordBatch]:
+def _recognised(batches: Iterable[pa.RecordBatch], text_col: str, lang_col: str, sent) -> Iterator[pa.RecordBatch]:
     model = sent.value
-    table = _table_of(model)
+    table = _table_of(model) if model.languages else None
     for batch in slices_by_bytes(batches, text_col, rows=1000):
-        yield batch.filter(pa.array(_judge(batch.column(text_col), model, table)[0] >= 0))
+        batch = batch.filter(pa.array(_with_letter(batch.column(text_col))))
+        unnamed = np.flatnonzero(batch.column(lang_col).is_null().to_numpy(zero_copy_only=False))
+        if model.languages and len(unnamed):
+            best, _ = _judge(batch.column(text_col).take(pa.array(unnamed)), model, table)
+            names = batch.column(lang_col).to_pylist()
+            for i, language in zip(unnamed.tolist(), best.tolist()):
+                names[i] = model.languages[language]
+            batch = replace_column(batch, lang_col, pa.array(names, pa.string()))
+        yield batch
 
 
 def learning_rows(id_col: str = "doc_id") -> Column:
@@ -170,12 +184,13 @@ def predict(documents: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     return texts.mapInArrow(partial(_predicted, sent=sent), schema).withColumnRenamed("id", id_col)
 
 
-def keep_recognised(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``documents`` without those whose language stays unknown: texts that are
-    null or hold no letter."""
+def keep_recognised(documents: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``documents`` without texts that are in no language: those that are null or
+    hold no letter.  A document without a language gets the one that the model
+    predicts, and stays without it if the model has learned none."""
     ship_code(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    return documents.mapInArrow(partial(_recognised, text_col=text_col, sent=sent), documents.schema)
+    return documents.mapInArrow(partial(_recognised, text_col=text_col, lang_col=lang_col, sent=sent), documents.schema)
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:

@@ -180,6 +180,12 @@ class PieceEncoder:
         return text[1:] if text.startswith(" ") else text
 
 
+    def forget(self) -> None:
+        """Free what was kept of the texts encoded so far."""
+        self.recent, self.older = {}, {}
+        self.fits.clear()
+
+
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -198,6 +204,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], text_col: str, model: bytes) ->
         numbers = np.fromstring(",".join([f.ids for f in found if f.ids]), dtype=np.int32, sep=",")
         ids = list_array(np.array([f.count for f in found]), pa.array(numbers))
         yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "piece_ids"])
+    encoder.forget()
 
 
 def _decoded(batches: Iterable[pa.RecordBatch], ids_col: str, model: bytes) -> Iterator[pa.RecordBatch]:

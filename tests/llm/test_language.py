@@ -27,4 +27,7 @@ def test_odd_texts_and_columns(spark):
     kept = language.keep_recognised(wide, model)
     assert kept.schema == wide.schema and sorted(r.doc_id for r in kept.collect()) == [4, 5, 5]
     unlabelled = language.fit_on_sample(docs.limit(0))
+    unnamed = wide.selectExpr("doc_id", "text", "if(doc_id = 4, 'ru', NULL) AS lang")
+    languages = lambda model: sorted((r.doc_id, r.lang) for r in language.keep_recognised(unnamed, model).collect())
+    assert languages(model) == [(4, "ru"), (5, "de"), (5, "de")] and languages(unlabelled) == [(4, "ru"), (5, None), (5, None)]
     assert {r.lang_pred for r in language.predict(wide, unlabelled).collect()} == {"und"}
