@@ -136,13 +136,16 @@ def _predicted(batches: Iterable[pa.RecordBatch], sent) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column(0), names, pa.array(score)], names=["id", "lang_pred", "score"])
 
 
-def _recognised(batches: Iterable[pa.RecordBatch], text_col: str, lang_col: str, sent) -> Iterator[pa.RecordBatch]:
+def _recognised(batches: Iterable[pa.RecordBatch], text_col: str, lang_col: str | None, sent) -> Iterator[pa.RecordBatch]:
     model = sent.value
     table = _table_of(model) if model.languages else None
     for batch in slices_by_bytes(batches, text_col, rows=1000):
         batch = batch.filter(pa.array(_with_letter(batch.column(text_col))))
+        if not lang_col or not model.languages:
+            yield batch
+            continue
         unnamed = np.flatnonzero(batch.column(lang_col).is_null().to_numpy(zero_copy_only=False))
-        if model.languages and len(unnamed):
+        if len(unnamed):
             best, _ = _judge(batch.column(text_col).take(pa.array(unnamed)), model, table)
             names = batch.column(lang_col).to_pylist()
             for i, language in zip(unnamed.tolist(), best.tolist()):
@@ -190,7 +193,8 @@ def keep_recognised(documents: DataFrame, model: LanguageModel, text_col: str =
     predicts, and stays without it if the model has learned none."""
     ship_code(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(model)
-    return documents.mapInArrow(partial(_recognised, text_col=text_col, lang_col=lang_col, sent=sent), documents.schema)
+    named = lang_col if lang_col in documents.columns else None
+    return documents.mapInArrow(partial(_recognised, text_col=text_col, lang_col=named, sent=sent), documents.schema)
 
 
 def document_languages(spark, tables_dir: str) -> DataFrame:

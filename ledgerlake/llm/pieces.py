@@ -179,7 +179,6 @@ class PieceEncoder:
         text = self.decode_pieces(ids).replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
-
     def forget(self) -> None:
         """Free what was kept of the texts encoded so far."""
         self.recent, self.older = {}, {}
