@@ -15,6 +15,9 @@ Everything is a column expression, evaluated where the text is.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +57,16 @@ _LETTERS = [
     *("абвгдежзийклмнопрстуфхцчшщъыьэюя", "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"),
     *("αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"),
 ]
+#: Further Latin letters, such as ł, ő and š, in lower and upper case.
+_FURTHER = ["".join(c for c in map(chr, range(0x100, 0x180)) if of_case(c)) for of_case in (str.islower, str.isupper)]
+_LETTERS += _FURTHER
+#: First and last letters of scripts without case.
+_SCRIPTS = ["את", "ءغ", "في", "अह", "กฮ", "ぁゖ", "ァヺ", "一龥", "가힣"]
+#: What secrets hold besides letters and digits.
+_MARKS = ["!#$%&()*+-./:<=>?@[\\]^_`{|}~"]
 #: Vowels and consonants apart, so that surnames can still be spoken.
 _SYLLABLES = [
-    *("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", *_LETTERS[2:4]),
+    *("aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", *_LETTERS[2:4], *_FURTHER),
     *("аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", *_LETTERS[6:]),
 ]
 #: Given names by gender and script.
@@ -79,12 +89,19 @@ def permuted(text: Column, key: str, alphabets: list[str]) -> Column:
             F.when(F.instr(F.lit(a), character) > 0, F.substring(F.lit(a), F.pmod(F.instr(F.lit(a), character) - 1 + by, F.lit(len(a))).cast("int") + 1, F.lit(1)))
             for a in alphabets
         ]
+        if alphabets[0] != _HEX[0] and len(alphabets) > 1:
+            for first, last in (map(ord, script) for script in _SCRIPTS):
+                code = F.pmod(F.ascii(character) - first + by, F.lit(last - first + 1)) + first
+                letter = F.decode(F.unhex(F.lpad(F.hex(code.cast("long")), 8, "0")), "UTF-32")
+                found.append(F.when(F.ascii(character).between(first, last), letter))
         return F.coalesce(*found, character)
 
     def shifted(part: Column, other: Column, turn: Column) -> Column:
         characters = F.filter(F.split(part, ""), lambda c: c != "")
-        by = lambda i: F.pmod(F.xxhash64(F.lit(key), turn, other, i), F.lit(1 << 40))
-        return F.array_join(F.transform(characters, lambda c, i: moved(c, by(i))), "")
+        digest = F.sha2(F.concat_ws("/", F.lit(key), turn.cast("string"), other), 256)
+        by = lambda digits, i: F.conv(F.substring(digits, F.pmod(i * 3, F.lit(61)) + 1, F.lit(4)), 16, 10).cast("long")
+        # In an array of its own, the digest is computed once for all characters.
+        return F.transform(F.array(digest), lambda digits: F.array_join(F.transform(characters, lambda c, i: moved(c, by(digits, i))), ""))[0]
 
     half = F.floor(F.length(text) / 2).cast("int")
     halves = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
@@ -135,7 +152,7 @@ def surrogate(entity: Column, key: str) -> Column:
         "iban": rest_after("^[A-Z]{2}", _DIGITS + _LETTERS[:2]),
         "person": person,
     }
-    return F.coalesce(*[F.when(entity.rlike(f"^(?:{PATTERNS[kind]})$"), value) for kind, value in made.items()], permuted(entity, key, _DIGITS + _LETTERS))
+    return F.coalesce(*[F.when(entity.rlike(f"^(?:{PATTERNS[kind]})$"), value) for kind, value in made.items()], permuted(entity, key, _DIGITS + _LETTERS + _MARKS))
 
 
 def entities(text: Column) -> Column:
@@ -166,8 +183,15 @@ def colliding_surrogates(documents: DataFrame, key: str, text_col: str = "text")
     return both.groupBy("surrogate").agg(F.collect_set("entity").alias("entities")).where(F.size("entities") > 1)
 
 
-def private_data_replaced(spark, tables_dir: str, key: str = "corpus") -> DataFrame:
+def secret_key() -> str:
+    """The key in the environment variable SURROGATE_KEY, or else a new one that
+    nobody knows.  Who has the key can turn surrogates back."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def private_data_replaced(spark, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document of the corpus with surrogates for personal data and
     secrets, and how many entities were replaced in it."""
+    key = key or secret_key()
     documents = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     return documents.select("doc_id", with_surrogates(F.col("text"), key).alias("text"), F.size(entities(F.col("text"))).alias("n_replaced"))
