@@ -29,6 +29,8 @@ from ledgerlake.session import work_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Two bytes close each record, as Spark's text writer needs an end of line.
 RECORD_END = "\n\n"
+#: Stands for the id of documents that have none.
+NO_ID = -(2**63)
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -66,7 +68,7 @@ def _sequences(batches: Iterable[pa.RecordBatch], ranks: bytes, length: int) ->
         filled = np.full(cut, end, np.uint16)
         filled[: len(tokens[:cut])] = tokens[:cut]
         rows = [
-            (part, place + i, filled[i * length : (i + 1) * length].astype("<u2").tobytes(), np.unique(owners[i * length : (i + 1) * length]).tolist())
+            (part, place + i, filled[i * length : (i + 1) * length].astype("<u2").tobytes(), [d for d in np.unique(owners[i * length : (i + 1) * length]).tolist() if d != NO_ID])
             for i in range(count)
         ]
         place, tokens, owners = place + count, tokens[cut:], owners[cut:]
@@ -77,7 +79,7 @@ def _sequences(batches: Iterable[pa.RecordBatch], ranks: bytes, length: int) ->
         texts = [(i, t) for i, t in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()) if t]
         ids = [np.array([*encoding.encode_ordinary(t), end], np.uint16) for _, t in texts]
         tokens = np.concatenate([tokens, *ids])
-        owners = np.concatenate([owners, np.repeat(np.array([i for i, _ in texts], np.int64), [len(x) for x in ids])])
+        owners = np.concatenate([owners, np.repeat(np.array([NO_ID if i is None else i for i, _ in texts], np.int64), [len(x) for x in ids])])
         if len(tokens) >= length:
             yield packed(len(tokens) // length)
     if len(tokens):
@@ -93,6 +95,7 @@ def write_training_order(
     ``length`` ids as little-endian 16-bit numbers and two closing bytes.  The
     vocabulary's size closes each document and fills the last sequence of an
     input partition.  Null and empty texts give no tokens; no texts, no shards.
+    Texts without an id are stored too, but ``doc_ids`` doesn't name them.
     """
     spark = documents.sparkSession
     ship_code(spark)
