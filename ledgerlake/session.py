@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.sinks import storage
+
 # SQL settings the jobs rely on.  Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time; skew-join splitting protects the
 # grouped jobs from a hot agency or account.
@@ -76,7 +81,30 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
     The folder is not created here; Spark's writers create it.
     """
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
+    return path
+
+
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the work folders that it made.
+
+    For a job whose result is written inside the block to a path from outside:
+    nothing read later may depend on those folders."""
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in made:
+            storage.remove(spark, path)
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -136,8 +164,6 @@ def ship_package(spark: SparkSession, package) -> None:
                     zf.write(full, "/".join(parts) + "/" + os.path.relpath(full, base).replace(os.sep, "/"))
     data = buffer.getvalue()
     digest = hashlib.sha1(data).hexdigest()[:12]
-    from ledgerlake.sinks import storage
-
     target = f"{checkpoint_root(spark)}/pyfiles/{name.replace('.', '_')}-{digest}.zip"
     if not storage.exists(spark, target):
         storage.write_bytes(spark, target, data)
