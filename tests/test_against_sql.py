@@ -22,7 +22,7 @@ LISTING = [
     "validate_listing_responses", "parse_resource_listing", "filter_csv_resources", "change_summary",
     "landing_name_collisions", "timestamp_regressions", "stale_state_items", "reconcile_state_objects",
     "stamp_retrieved", "upsert_state", "replay_listing_history", "resource_change_history", "rejected_polls",
-    "quarter_file_coverage",
+    "quarter_file_coverage", "ingest_state_by_year_end",
 ]
 CASES = (
     [(n, getattr(ledger_reports, n), getattr(ledger_reports, n.upper() + "_SQL")) for n in LEDGER]
