@@ -31,8 +31,10 @@ from pyspark.sql import DataFrame
 from ledgerlake.llm.arrow import list_array, replace_column, ship_code, slices_by_bytes
 
 SPACE = "▁"  # how the model writes a space
-#: Parts whose encodings a Python worker keeps at a time.
+#: Parts whose encodings a Python worker keeps at a time, unless told otherwise.
 KEPT_PARTS = 800_000
+#: Pairs of pieces of which it keeps whether they fit.
+KEPT_PAIRS = 200_000
 
 
 class Part(NamedTuple):
@@ -66,7 +68,8 @@ class PieceEncoder:
             if self.merge(piece) == [piece]:  # others never come out of merging
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits: dict[int, bool] = {}
+        self.kept_parts = KEPT_PARTS
         self.recent: dict[str, Part] = {}
         self.older: dict[str, Part] = {}
         # Where the model's pieces allow it, a part ends after letters, and
@@ -88,11 +91,12 @@ class PieceEncoder:
 
     def fit(self, left: str, right: str) -> bool:
         """Whether merging the two pieces' characters gives these pieces again."""
-        known = self.fits.get((left, right))
+        pair = self.ids[left] << 32 | self.ids[right]
+        known = self.fits.get(pair)
         if known is None:
-            if len(self.fits) >= KEPT_PARTS:
+            if len(self.fits) >= KEPT_PAIRS:
                 self.fits.clear()
-            known = self.fits[left, right] = self.merge(left + right) == [left, right]
+            known = self.fits[pair] = self.merge(left + right) == [left, right]
         return known
 
     def split(self, text: str) -> list[str]:
@@ -128,7 +132,7 @@ class PieceEncoder:
         known = self.recent.get(text)
         if known is None:
             known = self.older.get(text) or self._encode(text)
-            if len(self.recent) >= KEPT_PARTS // 2:
+            if len(self.recent) >= self.kept_parts // 2:
                 self.older, self.recent = self.recent, {}
             self.recent[text] = known
         return known
@@ -196,8 +200,9 @@ def _encoder(model: bytes) -> PieceEncoder:
     return _encoders[key]
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], text_col: str, model: bytes) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterable[pa.RecordBatch], text_col: str, model: bytes, kept_parts: int) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(model)
+    encoder.kept_parts = kept_parts
     for batch in slices_by_bytes(batches, text_col):
         found = [encoder.encode_text(t) for t in batch.column(text_col).to_pylist()]
         numbers = np.fromstring(",".join([f.ids for f in found if f.ids]), dtype=np.int32, sep=",")
@@ -236,13 +241,14 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_pieces(documents: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+def encode_pieces(documents: DataFrame, model: bytes, text_col: str = "text", kept_parts: int = KEPT_PARTS) -> DataFrame:
     """``documents`` with ``piece_ids``, the ids of each whole text, in place of
-    any column of that name.  A null or empty text gets an empty list."""
+    any column of that name.  A null or empty text gets an empty list.  Fewer
+    ``kept_parts`` take less memory and more time."""
     ship_code(documents.sparkSession)
     documents = documents.drop("piece_ids")
     schema = documents.limit(0).selectExpr("*", "CAST(NULL AS array<int>) AS piece_ids").schema
-    return documents.mapInArrow(partial(_encoded, text_col=text_col, model=model), schema)
+    return documents.mapInArrow(partial(_encoded, text_col=text_col, model=model, kept_parts=kept_parts), schema)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "piece_ids") -> DataFrame:
