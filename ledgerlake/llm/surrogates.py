@@ -5,22 +5,26 @@ its format: digits stay digits, letters stay letters of their case and script,
 separators stay in place.  So one entity has the same surrogate everywhere, two
 entities never share one, and neither needs a table of entities or a shuffle.
 Given names come from short lists by gender and script.  So that people who share
-a surname stay apart, the permuted given name becomes a second surname.
+a surname stay apart, the permuted given name becomes a second surname.  Where a
+text names them again without title, they get the same name again.
 
-A surrogate can still equal another entity of the table, more likely the more
-entities there are; ``colliding_surrogates`` finds these.
-
-Everything is a column expression, evaluated where the text is.
+A surrogate can equal another entity of the table, more likely the more entities
+there are.  Such entities get another surrogate, chosen over the whole table; only
+these few are joined to the texts.  Everything else is a column expression,
+evaluated where the text is.
 """
 
 from __future__ import annotations
 
 import os
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.session import stored
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _MALE = ["Mr", "Herr", "Sr", "M", "Monsieur", "Señor", "г-н", "господин"]
 _FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Sra", "Mme", "Madame", "Señora", "г-жа", "госпожа"]
@@ -47,6 +51,8 @@ PATTERNS = {
     "person": rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME})?(?!\p{{L}})",
 }
 ANY = "|".join(PATTERNS.values())
+#: A title with two names, which may stand without title elsewhere in the text.
+FULL_NAME = rf"(?<!\p{{L}}){_TITLE}({_NAME} {_NAME})(?!\p{{L}})"
 #: Every entity holds one of these; most texts hold none, which is quick to see.
 HINT = rf"[\d@=]|AKIA|(?<!\p{{L}}){_TITLE}\p{{Lu}}"
 
@@ -77,23 +83,29 @@ GIVEN_NAMES = {
     ("female", "cyrillic"): ["Алла", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья", "Юлия"],
 }
 
+#: How many other surrogates an entity may try if its first one is taken.
+ATTEMPTS = 16
 
-def permuted(text: Column, key: str, alphabets: list[str]) -> Column:
+
+def permuted(text: Column, key: str | Column, alphabets: list[str]) -> Column:
     """A keyed permutation of the texts of one format: each character moves
     within its alphabet, the others stay.  Four Feistel rounds; each shifts one
     half of the text by a hash of the other."""
 
+    of_scripts = _SCRIPTS if alphabets[0] != _HEX[0] and len(alphabets) > 1 else []
+    letters = F.array(*map(F.lit, alphabets))
+
     def moved(character: Column, by: Column) -> Column:
         """The character ``by`` places further in its alphabet."""
-        found = [
-            F.when(F.instr(F.lit(a), character) > 0, F.substring(F.lit(a), F.pmod(F.instr(F.lit(a), character) - 1 + by, F.lit(len(a))).cast("int") + 1, F.lit(1)))
-            for a in alphabets
-        ]
-        if alphabets[0] != _HEX[0] and len(alphabets) > 1:
-            for first, last in (map(ord, script) for script in _SCRIPTS):
-                code = F.pmod(F.ascii(character) - first + by, F.lit(last - first + 1)) + first
-                letter = F.decode(F.unhex(F.lpad(F.hex(code.cast("long")), 8, "0")), "UTF-32")
-                found.append(F.when(F.ascii(character).between(first, last), letter))
+        place = lambda alphabet: F.pmod(F.instr(alphabet, character) - 1 + by, F.length(alphabet)).cast("int") + 1
+        own = F.filter(letters, lambda alphabet: F.instr(alphabet, character) > 0)
+        found = [F.get(F.transform(own, lambda alphabet: F.substring(alphabet, place(alphabet), F.lit(1))), F.lit(0))]
+        if of_scripts:
+            first, last = lambda script: F.ascii(script), lambda script: F.ascii(F.substring(script, 2, 1))
+            own = F.filter(F.array(*map(F.lit, of_scripts)), lambda script: F.ascii(character).between(first(script), last(script)))
+            code = lambda script: F.pmod(F.ascii(character) - first(script) + by, last(script) - first(script) + 1) + first(script)
+            letter = lambda script: F.decode(F.unhex(F.lpad(F.hex(code(script).cast("long")), 8, "0")), "UTF-32")
+            found.append(F.get(F.transform(own, letter), F.lit(0)))
         return F.coalesce(*found, character)
 
     def shifted(part: Column, other: Column, turn: Column) -> Column:
@@ -113,7 +125,7 @@ def permuted(text: Column, key: str, alphabets: list[str]) -> Column:
     return F.concat(turned["a"], turned["b"])
 
 
-def surrogate(entity: Column, key: str) -> Column:
+def surrogate(entity: Column, key: str | Column) -> Column:
     """The surrogate of an entity that one of ``PATTERNS`` describes."""
 
     def rest_after(head: str, alphabets: list[str]) -> Column:
@@ -160,27 +172,82 @@ def entities(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
+def _with_names(text: Column, made: Callable[[Column], Column]) -> Column:
+    """``made`` of a struct with the text's full names, once with and once without
+    their titles, and the pattern of its entities and of these names."""
+    names = F.struct(*[F.regexp_extract_all(text, F.lit(FULL_NAME), F.lit(group)).alias(name) for group, name in enumerate(["titled", "bare"])])
+    # In arrays of their own, names and pattern are computed once for all entities.
+    with_pattern = lambda n: F.struct(
+        n["titled"].alias("titled"),
+        n["bare"].alias("bare"),
+        F.when(F.size(n["bare"]) == 0, ANY)
+        .otherwise(F.concat(F.lit(rf"{ANY}|(?<!\p{{L}})(?=\p{{Lu}})(?:"), F.array_join(F.array_distinct(n["bare"]), "|"), F.lit(r")(?!\p{L})")))
+        .alias("pattern"),
+    )
+    return F.transform(F.transform(F.array(names), with_pattern), made)[0]
+
+
+def replaced(text: Column, key: str, others: Column | None = None) -> Column:
+    """A struct of ``text`` with every entity exchanged for its surrogate, that in
+    the map ``others`` if it has one there, and ``count``, how many were exchanged.
+    Null stays null, and a text without entities stays as it is."""
+
+    def exchanged(n: Column) -> Column:
+        def new(found: Column) -> Column:
+            place = F.array_position(n["bare"], found).cast("int")
+            whole = F.struct(F.when(place > 0, F.get(n["titled"], place - 1)).otherwise(found).alias("entity"), (place > 0).alias("bare"))
+            return F.transform(F.array(whole), lambda w: F.regexp_replace(made(w["entity"]), F.when(w["bare"], f"^{_TITLE}").otherwise("^$"), F.lit("")))[0]
+
+        def made(entity: Column) -> Column:
+            first = surrogate(entity, key)
+            return first if others is None else F.coalesce(others[entity], first)
+
+        found = F.transform(F.regexp_extract_all(text, n["pattern"], F.lit(0)), new)
+        parts = F.struct(F.split(text, n["pattern"]).alias("between"), found.alias("new"))
+        joined = lambda p: F.array_join(F.zip_with(p["between"], p["new"], lambda before, after: F.concat(before, F.coalesce(after, F.lit("")))), "")
+        return F.transform(F.array(parts), lambda p: F.struct(joined(p).alias("text"), F.size(p["new"]).alias("count")))[0]
+
+    return F.when(text.rlike(HINT), _with_names(text, exchanged)).otherwise(F.struct(text.alias("text"), F.lit(0).alias("count")))
+
+
 def with_surrogates(text: Column, key: str) -> Column:
-    """``text`` with every entity exchanged for its surrogate.  Null stays null,
-    and a text without entities stays as it is."""
-    between = F.split(text, ANY)
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda e: surrogate(e, key))
-    joined = F.zip_with(between, found, lambda before, new: F.concat(before, F.coalesce(new, F.lit(""))))
-    return F.when(text.rlike(HINT), F.array_join(joined, "")).otherwise(text)
+    """``text`` with every entity exchanged for its first surrogate."""
+    return replaced(text, key)["text"]
+
 
+def other_surrogates(found: DataFrame, key: str) -> DataFrame:
+    """(entity, surrogate) for those of the distinct entities in ``found`` (entity)
+    whose first surrogate is an entity itself or belongs to another one too.
 
-def replace_private(documents: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``documents`` with surrogates in ``text_col``; rows and other columns stay."""
-    return documents.withColumn(text_col, with_surrogates(F.col(text_col), key))
+    Each tries ``ATTEMPTS`` further keys.  A surrogate that several could have goes
+    to the one with the fewest attempts, so no two share one.  Where a format has so
+    few texts that all attempts are taken, the first surrogate stays.
+    """
+    made = stored(found.select("entity", surrogate(F.col("entity"), key).alias("surrogate")), "surrogates")
+    entity = made.select(F.col("entity").alias("surrogate"))
+    kept = made.groupBy("surrogate").agg(F.min("entity").alias("entity")).join(entity, "surrogate", "left_anti")
+    open_ones = stored(made.select("entity").join(kept, "entity", "left_anti"), "colliding")
+    tried = open_ones.select("entity", F.explode(F.sequence(F.lit(1), F.lit(ATTEMPTS))).alias("attempt"))
+    tried = tried.withColumn("surrogate", surrogate(F.col("entity"), F.concat_ws("/", F.lit(key), F.col("attempt").cast("string"))))
+    free = tried.join(entity.union(made.select("surrogate")), "surrogate", "left_anti")
+    owned = free.groupBy("surrogate").agg(F.min(F.struct("attempt", "entity")).alias("owner"))
+    return owned.groupBy("owner.entity").agg(F.min_by("surrogate", "owner.attempt").alias("surrogate"))
 
 
-def colliding_surrogates(documents: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """Surrogates that several entities of the whole table share, or that are
-    entities of the table themselves: (surrogate, entities)."""
-    found = documents.select(F.explode(entities(F.col(text_col))).alias("entity")).distinct()
-    made = found.select("entity", surrogate(F.col("entity"), key).alias("surrogate"))
-    both = made.unionByName(found.select("entity", F.col("entity").alias("surrogate")))
-    return both.groupBy("surrogate").agg(F.collect_set("entity").alias("entities")).where(F.size("entities") > 1)
+def replace_private(documents: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
+    """``documents`` with surrogates in ``text_col``; rows and other columns stay.
+    ``count_col`` names a new column for the number of replacements in each text."""
+    # Equal texts share a hash; so may others, which then only know more surrogates.
+    by_text = F.xxhash64(F.col(text_col))
+    found = stored(documents.select(by_text.alias("text"), F.explode(F.array_distinct(entities(F.col(text_col)))).alias("entity")).distinct(), "entities")
+    others = stored(other_surrogates(found.select("entity").distinct(), key), "other_surrogates")
+    name = "_".join(["others", *documents.columns])
+    of_texts = found.join(others, "entity").groupBy(F.col("text").alias(f"{name}_text"))
+    of_texts = stored(of_texts.agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias(name)), "texts_with_others")
+    joined = documents.join(of_texts, by_text == F.col(f"{name}_text"), "left")
+    new = joined.withColumn(name, replaced(F.col(text_col), key, F.col(name)))
+    counted = {count_col: F.col(name)["count"]} if count_col else {}
+    return new.withColumns({text_col: F.col(name)["text"]} | counted).drop(name, f"{name}_text")
 
 
 def secret_key() -> str:
@@ -194,4 +261,4 @@ def private_data_replaced(spark, tables_dir: str, key: str | None = None) -> Dat
     secrets, and how many entities were replaced in it."""
     key = key or secret_key()
     documents = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    return documents.select("doc_id", with_surrogates(F.col("text"), key).alias("text"), F.size(entities(F.col("text"))).alias("n_replaced"))
+    return replace_private(documents.select("doc_id", "text"), key, count_col="n_replaced")
