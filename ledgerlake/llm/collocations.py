@@ -2,7 +2,7 @@
 
 Phrases of two to four words are counted level by level.  A phrase can only be
 frequent if both phrases that lack its last or its first word are.  So the frequent
-phrases of one level are sent to all tasks as a double-array trie, numpy moves all
+phrases of one level are sent to all tasks as a trie of sorted arrays, numpy moves all
 positions of a batch through it at once, and where the phrase at a position and the
 one at the next position are both in it, the two together are a candidate.  Tasks
 add up the candidates that they meet; candidates that no text holds never arise,
@@ -41,70 +41,42 @@ _IN_WORD[list(b" \t")] = False
 
 
 class PhraseTrie:
-    """A double-array trie over phrases of one length, given as rows of word keys.
+    """A trie over distinct phrases of one length, given as rows of word keys.
 
-    The child of node ``s`` for word number ``w`` is ``base[s] + w``, if ``check``
-    names ``s`` there.  Node 0 is the root, the last one has no children.
+    Each level is a sorted array of edges: node ``s`` has a child for word number ``w``
+    if ``s * width + w`` is in it, and the place there is the child's number.  Sorting
+    builds it, so the time to build it grows with the phrases and little else.
     """
 
     def __init__(self, phrases: np.ndarray):
         self.words = np.unique(phrases)
-        numbers = np.searchsorted(self.words, phrases) + 1
-        width = len(self.words) + 1
-        self.base, self.check = np.zeros(2 * width, np.int64), np.full(2 * width, -1, np.int64)
-        self.check[0] = 0
+        self.width = len(self.words)
+        self.levels = []
         node = np.zeros(len(phrases), np.int64)
-        for column in numbers.T:
-            edges, of_phrase = np.unique(node * width + column, return_inverse=True)
-            parents, words = np.divmod(edges, width)
-            starts = np.flatnonzero(np.concatenate([[True], parents[1:] != parents[:-1]])) if len(edges) else np.zeros(0, np.int64)
-            groups = np.split(words, starts[1:])
-            first_free = 0
-            for i in np.argsort([-len(group) for group in groups], kind="stable") if len(edges) else ():
-                first_free, base = self._room_for(groups[i], first_free, width)
-                parent = parents[starts[i]]
-                self.base[parent] = base
-                self.check[base + groups[i]] = parent
-            node = (self.base[parents] + words)[of_phrase]
-        self.phrase = np.full(len(self.check) + 1, -1, np.int64)
+        for column in np.searchsorted(self.words, phrases).T:
+            edges, node = np.unique(node * self.width + column, return_inverse=True)
+            self.levels.append(edges)
+        self.phrase = np.empty(len(phrases), np.int64)
         self.phrase[node] = np.arange(len(phrases))
-        self.base, self.check = np.append(self.base, 0), np.append(self.check, -1)
-
-    def _room_for(self, words: np.ndarray, first: int, width: int, step: int = 2048) -> tuple[int, int]:
-        """Where free nodes begin, and the first base that puts ``words`` on free nodes."""
-        at = first
-        while True:
-            if at + step + width > len(self.check):
-                self.base = np.concatenate([self.base, np.zeros(len(self.base) + step, np.int64)])
-                self.check = np.concatenate([self.check, np.full(len(self.check) + step, -1, np.int64)])
-            bases = at + np.flatnonzero(self.check[at : at + step] < 0) - words[0]
-            if not len(bases) and at == first:
-                first += step
-            for word in words[1:].tolist():
-                if not len(bases):
-                    break
-                bases = bases[self.check[bases + word] < 0]
-            if len(bases):
-                return first, int(bases[0])
-            at += step
 
     def find(self, keys: np.ndarray, joined: np.ndarray, length: int) -> np.ndarray:
         """For each word of a text the row of the phrase that begins there, or -1.
         ``joined`` tells which words follow the one before in the same piece."""
-        place = np.minimum(np.searchsorted(self.words, keys), len(self.words) - 1)
-        number = np.where(self.words[place] == keys, place + 1, 0)
-        dead = len(self.check) - 1
-        node = np.zeros(len(keys), np.int64)
-        for level in range(length):
-            here = node[: len(keys) - level]
-            child = self.base[here] + number[level:]
-            lives = (number[level:] > 0) & (child >= 0) & (child < dead)
-            lives &= self.check[np.where(lives, child, dead)] == here
-            if level:
-                lives &= joined[level:]
-            node[: len(here)] = np.where(lives, child, dead)
-            node[len(here) :] = dead
-        return self.phrase[node]
+        number = np.minimum(np.searchsorted(self.words, keys), self.width - 1)
+        known = self.words[number] == keys
+        follows = known & joined
+        begins = np.flatnonzero(known[: max(0, len(keys) - length + 1)])
+        for level in range(1, length):
+            begins = begins[follows[begins + level]]
+        node = np.zeros(len(begins), np.int64)
+        for level, edges in enumerate(self.levels):
+            edge = node * self.width + number[begins + level]
+            node = np.minimum(np.searchsorted(edges, edge), len(edges) - 1)
+            lives = edges[node] == edge
+            begins, node = begins[lives], node[lives]
+        found = np.full(len(keys), -1, np.int64)
+        found[begins] = self.phrase[node]
+        return found
 
 
 def _keys(batch: pa.RecordBatch):

@@ -2,8 +2,10 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerlake.llm import collocations
@@ -57,3 +59,15 @@ def test_empty_and_very_long(spark):
     rows = [("en", "ha " * 100_000), ("en", "word. " * 40)]
     got = sorted(map(tuple, collocations.collocations(spark.createDataFrame(rows, schema)).collect()))
     assert got == plain_collocations(rows, 30, 2000)
+
+
+def test_a_trie_of_many_phrases_is_built_at_once():
+    rng = np.random.default_rng(3)
+    words = rng.integers(-(2**63), 2**63 - 1, 30_000)
+    phrases = np.unique(words[(30_000 * rng.random((100_000, 3)) ** 3).astype(int)], axis=0)
+    begun = time.process_time()
+    trie = collocations.PhraseTrie(phrases)
+    assert time.process_time() - begun < 2
+    text = np.concatenate([phrases[:1000].ravel(), [7, *phrases[0, :2]]])
+    joined = np.arange(len(text)) % 3 > 0
+    assert trie.find(text, joined, 3)[::3].tolist() == [*range(1000), -1]
