@@ -12,9 +12,11 @@ segments.  The errors of a pair then fall in one of two ways:
   either, which are at most six.
 
 The keys made from this are joined, and the distance decides.  The method is
-exact.  A bucket so full that its pairs outnumber the fingerprints within two bits
-of its members is linked through these instead: two fingerprints are within four
-bits exactly if one lies within two bits of both.
+exact.  In a bucket of more than a few fingerprints these aren't joined in pairs:
+one task finds the bucket's groups and gives a link for each member.  A bucket so
+full that its pairs outnumber the fingerprints within two bits of its members is
+linked through these instead: two fingerprints are within four bits exactly if one
+lies within two bits of both.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ SHINGLE, SEED, DISTANCE = 4, 42, 4
 SEGMENTS = (22, 21, 21)
 #: Hashes whose bits are counted at once.
 HASHES = 1 << 16
+#: Members of a bucket that are joined in pairs.
+FEW = 32
 #: Members from which on a bucket is linked through their neighbours: twice the
 #: 2,081 fingerprints within two bits of one.
 FULL = 4162
@@ -130,18 +134,43 @@ def _distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def links_within_distance(fingerprints: DataFrame, full: int = FULL) -> DataFrame:
+def _bucket_links(bucket: pa.Table) -> pa.Table:
+    """Links (node, hub) that join the fingerprints of one bucket as all its pairs
+    within ``DISTANCE`` would.  Each is linked to the first one found near it."""
+    rest = np.unique(bucket.column("node").to_numpy().view(np.uint64))
+    nodes, hubs, reached = [], [], []
+    while len(rest):
+        if not reached:
+            reached, rest = [rest[0]], rest[1:]
+        hub = reached.pop()
+        near = np.bitwise_count(rest ^ hub) <= DISTANCE
+        if near.any():
+            found, rest = rest[near], rest[~near]
+            reached.extend(found)
+            nodes += [found, [hub]]
+            hubs.append(np.full(len(found) + 1, hub))
+    columns = [np.concatenate([np.array([], np.uint64), *parts]).astype(np.uint64).view(np.int64) for parts in (nodes, hubs)]
+    return pa.table(columns, names=["node", "hub"])
+
+
+def links_within_distance(fingerprints: DataFrame, full: int = FULL, few: int = FEW) -> DataFrame:
     """(node, hub) of ``fingerprints``, distinct values in column ``bits``: two of
     them share a hub, or are linked through others that do, exactly if steps of up
-    to four bits lead from one to the other.  Buckets of more than ``full``
-    fingerprints are linked through the neighbours of their members."""
+    to four bits lead from one to the other.  Buckets of more than ``few``
+    fingerprints are each linked by one task, and those of more than ``full``
+    through the neighbours of their members."""
     keyed = stored(fingerprints.mapInArrow(_keyed, "bits long, stored array<long>, sought array<long>"), "keys")
     kept = keyed.select(F.explode("stored").alias("key"), F.col("bits").alias("hub"))
     sought = keyed.select(F.explode("sought").alias("key"), F.col("bits").alias("node"))
-    crowded = stored(kept.groupBy("key").count().where(F.col("count") > full).select("key"), "crowded")
+    large = stored(kept.groupBy("key").count().where(F.col("count") > min(few, full)), "large")
+    crowded = large.where(F.col("count") > full).select("key")
     near = (F.col("node") < F.col("hub")) & (_distance("node", "hub") <= DISTANCE)
-    pairs = kept.join(crowded, "key", "left_anti").join(sought, "key").where(near).select("node", "hub").distinct()
+    pairs = kept.join(large, "key", "left_anti").join(sought, "key").where(near).select("node", "hub").distinct()
     links = stored(pairs, "pairs").select(F.explode(F.array("node", "hub")).alias("node"), "hub")
+    if large.isEmpty():
+        return links
+    within = sought.join(large.where(F.col("count") <= full), "key", "left_semi").groupBy("key")
+    links = links.unionByName(stored(within.applyInArrow(_bucket_links, "node long, hub long").distinct(), "links"))
     if crowded.isEmpty():
         return links
     members = sought.join(crowded, "key", "left_semi").select("node").distinct()

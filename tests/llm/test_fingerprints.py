@@ -60,6 +60,26 @@ def test_components_equal_those_of_all_pairs(spark):
         assert same(found) == same([expected[v] for v in values])
 
 
+def test_larger_buckets_are_linked_like_all_pairs(spark):
+    values = clustered(random.Random(4), 6, 40)
+    expected = plain_components(values)
+    frame = spark.createDataFrame([(int(np.uint64(v).view(np.int64)),) for v in values], "bits long")
+    links = fingerprints.links_within_distance(frame, few=2)
+    labels = {r.node % 2**64: r.component for r in fingerprints.connected_components(links).collect()}
+    pairs = {(expected[v], labels.get(v, v)) for v in values}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+
+
+def test_links_of_a_dense_group_grow_with_its_members(spark):
+    rng = random.Random(6)
+    values = {sum(1 << bit for bit in rng.sample(range(64), 2)) for _ in range(1500)}  # all within four bits
+    frame = spark.createDataFrame([(int(np.uint64(v).view(np.int64)),) for v in values], "bits long")
+    links = fingerprints.links_within_distance(frame)
+    assert links.count() < 50 * len(values)
+    labels = fingerprints.connected_components(links)
+    assert labels.count() == len(values) and labels.select("component").distinct().count() == 1
+
+
 def test_documents_with_odd_rows(spark):
     long_text = " ".join(f"word{i % 977}" for i in range(90_000))
     texts = [None, "", " \t\r\n", "One two THREE four five", "one  two three\tfour five", "a b", "a b", "É é", long_text, long_text + " end", "a b"]
