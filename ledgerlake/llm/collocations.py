@@ -31,8 +31,9 @@ LONGEST, LEAST, TOP = 4, 30, 2000
 TRIE_PHRASES = 1_000_000
 #: A longer phrase replaces one that it holds if it has this percentage of its occurrences.
 COVERED = 80
-#: Bytes of text whose positions are moved through a trie at once.
-SLICE = 4_000_000
+#: Bytes of text whose positions are moved through a trie at once.  Their arrays take
+#: some 40 times as much of a worker's memory.
+SLICE = 1_000_000
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[list(b".,;:!?\n\x0b\x0c\r")] = True

@@ -3,9 +3,11 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import collocations
@@ -71,3 +73,13 @@ def test_a_trie_of_many_phrases_is_built_at_once():
     text = np.concatenate([phrases[:1000].ravel(), [7, *phrases[0, :2]]])
     joined = np.arange(len(text)) % 3 > 0
     assert trie.find(text, joined, 3)[::3].tolist() == [*range(1000), -1]
+
+
+def test_the_memory_of_a_worker_stays_small():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4000, "text": ["one word after the other. " * 40] * 4000})
+    tracemalloc.start()
+    counted = sum(sum(out.column("a").to_pylist()) for out in collocations._words([batch]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 5 * 40 * 4000
+    assert most < 100_000_000
