@@ -13,10 +13,14 @@ other buckets to which it isn't connected yet.  A bucket's hub is the text that
 shares buckets with most others: in a group of near copies it lies in the middle,
 and the others are more similar to it than to each other.  Then the texts of a small
 bucket that are still apart are compared with each other, and those of a large one
-with a text of each of its largest connected groups, until that links no more.  So
-the work grows with the number of texts, not with the square of a group's size.
+with a text of each of its largest connected groups, until that links no more.
 Pairs whose sketches agree too seldom for 0.8 of all k-mers in common aren't aligned
 in these later rounds.
+
+What is then still apart in a large bucket is compared in full, so no link is lost.
+The texts of its main group, nearly all in most buckets, needn't meet each other.  The
+others meet all texts, in blocks of bounded size: a matrix product counts the k-mers that
+two texts have in common, and only pairs with enough of them are aligned.
 """
 
 from __future__ import annotations
@@ -47,8 +51,11 @@ AGREEING = 14
 #: A text is first aligned with the hub of its largest bucket, then with those of
 #: its next buckets, from and up to these places.
 FURTHER_HUBS = ((1, 4), (4, BANDS))
-#: Texts of a small bucket, and groups that speak for a larger one.
+#: Texts of a small bucket, and groups that first speak for a larger one.
 SMALL, GROUPS = 32, 4
+#: K-mers of a block of texts, about, those that a text counts for at least, and
+#: k-mers that are looked up in all texts of two blocks at once.
+BLOCK, LEAST_SIZE, COLUMNS = 200_000, 200, 2048
 _MULTIPLIERS = np.random.default_rng(77).integers(2**62, 2**63, ROWS * BANDS, dtype=np.uint64) | np.uint64(1)
 _NONE = np.uint64(2**64 - 1)
 
@@ -211,6 +218,65 @@ def unsettled_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(others, "bucket").where(apart).select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
+def blocks_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every pair of texts in a large bucket that ``labels`` doesn't connect, as blocks:
+    (bucket, one, other, id, label), in which texts with the same first three columns meet.
+
+    A bucket's main group, that with most k-mers, has blocks of its own, which only meet
+    those of the other texts.  A bucket with one group only has no rows.
+    """
+    labelled = members.where(F.col("texts") > SMALL).join(labels.withColumnRenamed("node", "id"), "id", "left")
+    labelled = labelled.select("bucket", "id", F.greatest("size", F.lit(LEAST_SIZE)).alias("size"), F.coalesce("component", "id").alias("label"))
+    groups = labelled.groupBy("bucket", "label").agg(F.sum("size").alias("size"))
+    main = groups.groupBy("bucket").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all"))
+    blocks = main.where(F.col("all") > F.col("most")).select(
+        "bucket", "main", F.ceil(F.col("most") / BLOCK).alias("of_main"), F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("of_rest")
+    )
+    in_main, number = F.col("label") == F.col("main"), F.xxhash64("id")
+    own = F.when(in_main, F.col("of_rest") + F.pmod(number, "of_main")).otherwise(F.pmod(number, "of_rest"))
+    met = F.sequence(F.lit(0).cast("long"), F.col("of_rest") - 1 + F.when(in_main, 0).otherwise(F.col("of_main")))
+    dealt = labelled.join(blocks, "bucket").select("bucket", "id", "label", own.alias("own"), F.explode(met).alias("met"))
+    return dealt.select("bucket", F.least("own", "met").alias("one"), F.greatest("own", "met").alias("other"), "id", "label")
+
+
+def _links_apart(block: pa.Table) -> pa.Table:
+    """Links (a, b) that connect the texts of a block as all links between its groups do."""
+    block = block.combine_chunks()
+    ids, texts = (block.column(name).combine_chunks() for name in ("id", "text"))
+    label = block.column("label").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    kept_a, kept_b = [], []
+    if len(label) and label.max() > 0:
+        kmers, first = labelled_kmers(words_of(texts))
+        size = np.diff(first)
+        owner = np.repeat(np.arange(len(size)), size)
+        _, column, count = np.unique(kmers, return_inverse=True, return_counts=True)
+        order = np.argsort(column, kind="stable")
+        order = order[count[column[order]] > 1]  # the others are in one text only
+        owner, column = owner[order], (np.cumsum(count > 1) - 1)[column[order]]
+        common = np.zeros((len(size), len(size)), np.float32)
+        for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            low, high = np.searchsorted(column, [begin, begin + COLUMNS])
+            holds = np.zeros((len(size), COLUMNS), np.float32)
+            holds[owner[low:high], column[low:high] - begin] = 1
+            common += holds @ holds.T
+        # An alignment matches no more k-mers than both have in common.
+        a, b = np.nonzero(common * (1 + SIMILAR) >= SIMILAR * np.add.outer(size, size).astype(np.float32) - 0.01)
+        while True:
+            open_pairs = (label[a] != label[b]) & (a < b)
+            a, b = a[open_pairs], b[open_pairs]
+            if not len(a):
+                break
+            some = max(1, min(500, BLOCK // int(size[a].max())))
+            similar = aligned_similarity(texts.take(pa.array(a[:some])), texts.take(pa.array(b[:some]))) >= SIMILAR
+            for x, y in zip(a[:some][similar].tolist(), b[:some][similar].tolist()):
+                if label[x] != label[y]:
+                    label[label == label[y]] = label[x]
+                    kept_a.append(x)
+                    kept_b.append(y)
+            a, b = a[some:], b[some:]
+    return pa.table({"a": ids.take(pa.array(kept_a, pa.int64())), "b": ids.take(pa.array(kept_b, pa.int64()))})
+
+
 def duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, class_id, class_size) of every document.
 
@@ -271,6 +337,10 @@ def duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: st
             break
         links = links.unionByName(found)
         open_buckets = open_buckets.where(F.col("texts") > SMALL)  # the small ones are settled
+    apart = stored(blocks_apart(shared, labels), "apart").join(candidates, "id")
+    found = stored(apart.groupBy("bucket", "one", "other").applyInArrow(_links_apart, f"a {id_type}, b {id_type}"), "links")
+    if not found.isEmpty():
+        labels = labels_from(links.unionByName(found))
 
     classes = texts.join(labels.withColumnRenamed("node", "id"), "id", "left").select(*content, F.coalesce("component", "id").alias("class_id"))
     grouped = sketches.select("id", *content).distinct().join(classes, content).select("id", "class_id").distinct()

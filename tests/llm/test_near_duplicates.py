@@ -145,6 +145,21 @@ def test_a_large_group_keeps_its_links_without_all_pairs(spark, monkeypatch):
     assert counts[1] <= 8 * 2 * counts[0]
 
 
+def test_texts_far_from_the_speakers_of_a_large_bucket_keep_their_links(spark, monkeypatch):
+    """Without any speakers, hubs alone would leave chains of near copies in parts."""
+    monkeypatch.setattr(near_duplicates, "GROUPS", 0)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8000)  # several blocks
+    rows = near_copies(random.Random(150), 150)
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    i, j = np.triu_indices(len(rows), 1)
+    texts = np.array([t for _, t in rows], object)
+    linked = near_duplicates.aligned_similarity(pa.array(texts[i]), pa.array(texts[j])) >= 0.8
+    label = np.arange(len(rows))
+    for a, b in zip(i[linked], j[linked]):
+        label[label == max(label[a], label[b])] = min(label[a], label[b])
+    assert [r.class_id for r in sorted(found)] == label.tolist()
+
+
 def test_rows_that_share_an_id_each_get_one_row(spark):
     rows = [(1, "a text of seven words or so"), (1, "quite another one that has more words"), (2, "quite another one that has more words"), (3, None), (None, "x")]
     found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
